@@ -1,0 +1,34 @@
+"""Broadcast only what is proven small.
+
+``broadcast_if_small`` counts a side before hinting a broadcast.  Above the
+bound the hint is not given and the planner falls back to a shuffled join,
+so a side that grows with the data can never be shipped whole to every
+executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Sides up to this many rows are broadcast.  Snapshot lists, platform lists
+# and rule tables stay far below it; listings never do at scale.
+DEFAULT_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows, so checking a large side
+    stops early."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a configuration table that must stay small (rule tables and
+    word lists); refuse when it exceeds ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
+    return rows

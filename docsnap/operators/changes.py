@@ -158,15 +158,28 @@ def changes_all_before(history: DataFrame) -> DataFrame:
 
 
 def changes_backfill(history: DataFrame) -> DataFrame:
-    """Every snapshot but the least against all history before it.
+    """Every snapshot but the least against all history before it."""
+    states = engaged_states(history)
+    platform_snapshots = history.select(
+        F.col("platform.id").alias("platform_id"), F.col("snapshot_ts").alias("s")
+    ).distinct()
+    first_ts = history.select(F.min("snapshot_ts")).scalar()
+    return changes_from_states(states, platform_snapshots, report_after=first_ts)
+
+
+def changes_from_states(states: DataFrame, platform_snapshots: DataFrame,
+                        report_after: Column, report_from: Column | None = None) -> DataFrame:
+    """Changes at every snapshot ``s`` of ``platform_snapshots`` (columns
+    platform_id, s) with ``s > report_after`` (and ``s >= report_from``),
+    given the engaged ``states`` of all keys up to those snapshots.
 
     Additions and modifications come from each key's previous engaged state,
     taken with ``lag`` over the key's engaged snapshots (at most one row per
     snapshot, so a window partition is bounded by the number of snapshots).
     Removals pair each key with the later snapshots of its platform (a small
-    broadcast list) and drop the snapshots where the key is engaged."""
-    states = engaged_states(history)
-    first_ts = history.select(F.min("snapshot_ts")).scalar()
+    broadcast list) and drop the snapshots where the key is engaged.  The
+    ``states`` may start with one carried-over state per key, as a stream
+    keeps between micro-batches."""
     by_key = Window.partitionBy(*KEY).orderBy("snapshot_ts")
     prev = F.lag(F.struct(*COMPARED_FIELDS)).over(by_key)
     with_prev = states.withColumn("_prev", prev)
@@ -183,8 +196,11 @@ def changes_backfill(history: DataFrame) -> DataFrame:
     change_type = F.when(F.col("_prev").isNull(), F.lit(ADDED)).when(
         F.size(diff) > 0, F.lit(MODIFIED)
     )
+    window_ok = F.col("snapshot_ts") > report_after
+    if report_from is not None:
+        window_ok = window_ok & (F.col("snapshot_ts") >= report_from)
     present_changes = (
-        with_prev.where(F.col("snapshot_ts") > first_ts)
+        with_prev.where(window_ok)
         .withColumn("_diff", diff)
         .withColumn("change_type", change_type)
         .where(F.col("change_type").isNotNull())
@@ -198,14 +214,11 @@ def changes_backfill(history: DataFrame) -> DataFrame:
         )
     )
 
-    platform_snapshots = history.select(
-        F.col("platform.id").alias("platform_id"), F.col("snapshot_ts").alias("s")
-    ).distinct()
     first_engaged = states.groupBy(*KEY).agg(F.min("snapshot_ts").alias("_first"))
+    ps = platform_snapshots.where(F.col("s") > report_after)
     candidates = first_engaged.join(
-        broadcast_if_small(platform_snapshots),
-        (first_engaged.platform_id == platform_snapshots.platform_id)
-        & (platform_snapshots.s > first_engaged._first),
+        broadcast_if_small(ps),
+        (first_engaged.platform_id == ps.platform_id) & (ps.s > first_engaged._first),
     ).select(first_engaged.platform_id, "practitioner_id", F.col("s").alias("snapshot_ts"))
     removed = candidates.join(
         states.select(*KEY, "snapshot_ts"), [*KEY, "snapshot_ts"], "left_anti"
@@ -218,6 +231,12 @@ def changes_backfill(history: DataFrame) -> DataFrame:
     return present_changes.unionByName(removed)
 
 
+def last_states(states: DataFrame) -> DataFrame:
+    """Each key's latest engaged state (the state carried between batches)."""
+    latest = states.groupBy(*KEY).agg(F.max(F.struct("snapshot_ts", *COMPARED_FIELDS)).alias("s"))
+    return latest.select(*KEY, "s.snapshot_ts", *[F.col(f"s.{c}").alias(c) for c in COMPARED_FIELDS])
+
+
 def change_counts(changes: DataFrame, platforms: DataFrame, group: list[str]) -> DataFrame:
     """Added, modified and removed counts per group, left-joined from
     ``platforms`` (which carries the group columns) so that groups without

@@ -8,7 +8,7 @@ cleaned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsnap.functions.rules import NameWords
@@ -62,21 +62,8 @@ def _from_first_given(text: Column, given: list[str]) -> Column:
     return out
 
 
-def _name_parts(full_name: Column, words: NameWords) -> dict[str, Column]:
-    est = words.get("establishment")
-    titles = words.get("title")
-    t = collapse_ws(full_name)
-    dr_est_words = [w for w in est if w.lower() not in NOT_AFTER_DR]
-    dr_est = (
-        t.rlike(rf"(?iU)\bDr\s+(?:{_alt(dr_est_words)})\b") if dr_est_words else F.lit(False)
-    )
-    title_re = rf"(?iUs)\b(?:{_alt(titles)})\b" if titles else None
-    title_pos = F.regexp_instr(t, F.lit(title_re)) if title_re else F.lit(0)
-    return {"t": t, "dr_est": dr_est, "title_pos": title_pos, "title_re": title_re}
-
-
-def clean_full_name(full_name: Column, words: NameWords) -> Column:
-    """Isolate a person's name from titles, establishment words and noise.
+def with_clean_name(df: DataFrame, src: str, out: str, words: NameWords) -> DataFrame:
+    """Add column ``out``: the person's name isolated from ``src``.
 
     Collapse white space and trim, then the first case that applies:
     blank gives 'Inconnu'; 'Dr' right before an establishment word (other
@@ -87,62 +74,91 @@ def clean_full_name(full_name: Column, words: NameWords) -> Column:
     a known given name after E the text from that name onward, and E alone
     the unchanged text.  Without an establishment word the text loses its
     noise words.  Every extracted part loses its noise words.
+
+    Intermediate values are separate columns so that no large expression
+    is repeated inside another.
     """
     est = words.get("establishment")
     given = words.get("given_name")
     noise = words.get("noise")
     titles = words.get("title")
-    p = _name_parts(full_name, words)
-    t, title_pos = p["t"], p["title_pos"]
-
-    result = minus_noise(t, noise)
+    t = F.col("_cn_t")
+    staged = df.withColumn("_cn_t", collapse_ws(F.col(src)))
+    dr_words = [w for w in est if w.lower() not in NOT_AFTER_DR]
+    title_re = rf"(?iUs)\b(?:{_alt(titles)})\b" if titles else None
+    staged = staged.withColumn(
+        "_cn_dr", t.rlike(rf"(?iU)\bDr\s+(?:{_alt(dr_words)})\b") if dr_words else F.lit(False)
+    ).withColumn(
+        "_cn_tp", F.regexp_instr(t, F.lit(title_re)) if title_re else F.lit(0)
+    ).withColumn(
+        "_cn_after_title",
+        F.regexp_extract(t, rf"(?iUs)^.*?\b(?:{_alt(titles)})\b(.*)$", 1) if titles else F.lit(""),
+    )
+    # The first establishment word of the list present, with its position
+    # and the text before and after its leftmost occurrence.
+    e_word = F.lit(None).cast("string")
+    for e in reversed(est):
+        e_word = F.when(t.rlike(_word(e)), F.lit(e)).otherwise(e_word)
+    staged = staged.withColumn("_cn_e", e_word)
+    e_pos, before, after = F.lit(0), F.lit(""), F.lit("")
     for e in reversed(est):
-        e_re = _word(e)
-        e_pos = F.regexp_instr(t, F.lit(e_re))
-        after_e = F.regexp_extract(t, rf"(?iUs)^.*?\b{quote_regex(e)}\b(.*)$", 1)
-        before_e = F.regexp_extract(t, rf"(?iUs)^(.*?)\b{quote_regex(e)}\b", 1)
-        after_title = (
-            F.regexp_extract(t, rf"(?iUs)^.*?\b(?:{_alt(titles)})\b(.*)$", 1)
-            if titles else F.lit("")
-        )
-        given_after = _from_first_given(py_strip(after_e), given)
-        branch = (
-            F.when((title_pos > 0) & (title_pos > e_pos), minus_noise(after_title, noise))
-            .when((title_pos > 0) & (title_pos < e_pos), minus_noise(before_e, noise))
-            .when(given_after.isNotNull(), minus_noise(given_after, noise))
-            .otherwise(t)
-        )
-        result = F.when(t.rlike(e_re), branch).otherwise(result)
-    result = F.when(p["dr_est"], minus_noise(_from_first_given(t, given), noise)).otherwise(result)
-    return F.when(t == "", F.lit("Inconnu")).otherwise(result)
-
-
-def entity_type(full_name: Column, words: NameWords) -> Column:
-    """'Inconnu' for a blank name; 'Etablissement' when an establishment
-    word is present without a 'Dr <establishment>' form, without any title
-    and without a known given name after the first listed establishment
-    word present; otherwise 'Medecin'."""
+        hit = F.col("_cn_e") == e
+        e_pos = F.when(hit, F.regexp_instr(t, F.lit(_word(e)))).otherwise(e_pos)
+        before = F.when(hit, F.regexp_extract(t, rf"(?iUs)^(.*?)\b{quote_regex(e)}\b", 1)).otherwise(before)
+        after = F.when(hit, F.regexp_extract(t, rf"(?iUs)^.*?\b{quote_regex(e)}\b(.*)$", 1)).otherwise(after)
+    staged = staged.withColumn("_cn_ep", e_pos).withColumn("_cn_before", before).withColumn(
+        "_cn_after", py_strip(after)
+    )
+    staged = staged.withColumn("_cn_given_all", _from_first_given(t, given)).withColumn(
+        "_cn_given_after", _from_first_given(F.col("_cn_after"), given)
+    )
+    tp, ep = F.col("_cn_tp"), F.col("_cn_ep")
+    with_e = (
+        F.when((tp > 0) & (tp > ep), minus_noise(F.col("_cn_after_title"), noise))
+        .when((tp > 0) & (tp < ep), minus_noise(F.col("_cn_before"), noise))
+        .when(F.col("_cn_given_after").isNotNull(), minus_noise(F.col("_cn_given_after"), noise))
+        .otherwise(t)
+    )
+    result = (
+        F.when(t == "", F.lit("Inconnu"))
+        .when(F.col("_cn_dr"), minus_noise(F.col("_cn_given_all"), noise))
+        .when(F.col("_cn_e").isNotNull(), with_e)
+        .otherwise(minus_noise(t, noise))
+    )
+    staged = staged.withColumn(out, F.when(F.col(src).isNull(), F.lit(None)).otherwise(result))
+    return staged.drop(*[c for c in staged.columns if c.startswith("_cn_")])
+
+
+def with_entity_type(df: DataFrame, src: str, out: str, words: NameWords) -> DataFrame:
+    """Add column ``out``: 'Inconnu' for a blank name; 'Etablissement' when
+    an establishment word is present without a 'Dr <establishment>' form,
+    without any title and without a known given name after the first listed
+    establishment word present; otherwise 'Medecin'."""
     est = words.get("establishment")
     given = words.get("given_name")
-    p = _name_parts(full_name, words)
-    t = p["t"]
-    no_given_after = F.lit(False)
+    titles = words.get("title")
+    t = F.col("_et_t")
+    staged = df.withColumn("_et_t", collapse_ws(F.col(src)))
+    dr_words = [w for w in est if w.lower() not in NOT_AFTER_DR]
+    dr_est = t.rlike(rf"(?iU)\bDr\s+(?:{_alt(dr_words)})\b") if dr_words else F.lit(False)
+    has_title = t.rlike(rf"(?iUs)\b(?:{_alt(titles)})\b") if titles else F.lit(False)
+    after = F.lit(None).cast("string")
     for e in reversed(est):
-        after_e = F.regexp_extract(t, rf"(?iUs)^.*?\b{quote_regex(e)}\b(.*)$", 1)
-        no_given_after = F.when(
-            t.rlike(_word(e)), _from_first_given(after_e, given).isNull()
-        ).otherwise(no_given_after)
-    has_est = t.rlike(rf"(?iUs)\b(?:{_alt(est)})\b") if est else F.lit(False)
-    is_est = has_est & ~p["dr_est"] & (p["title_pos"] == 0) & no_given_after
-    return (
-        F.when(t == "", F.lit("Inconnu"))
-        .when(is_est, F.lit("Etablissement"))
-        .otherwise(F.lit("Medecin"))
+        after = F.when(
+            t.rlike(_word(e)), F.regexp_extract(t, rf"(?iUs)^.*?\b{quote_regex(e)}\b(.*)$", 1)
+        ).otherwise(after)
+    staged = staged.withColumn("_et_after", after)
+    no_given_after = _from_first_given(F.col("_et_after"), given).isNull()
+    is_est = F.col("_et_after").isNotNull() & ~dr_est & ~has_title & no_given_after
+    staged = staged.withColumn(
+        out,
+        F.when(t == "", F.lit("Inconnu")).when(is_est, F.lit("Etablissement")).otherwise(F.lit("Medecin")),
     )
+    return staged.drop("_et_t", "_et_after")
 
 
-def split_full_name(full_name: Column, words: NameWords) -> Column:
-    """Struct (first_name, last_name).
+def with_split_name(df: DataFrame, src: str, first_out: str, last_out: str, words: NameWords) -> DataFrame:
+    """Add first and last name columns split from ``src``.
 
     Null-like names give two blanks.  Otherwise dots are removed, the name
     is title-cased and split on white space; the first name is an optional
@@ -152,18 +168,19 @@ def split_full_name(full_name: Column, words: NameWords) -> Column:
     compounds = [w.lower() for w in words.get("compound")]
     comp2 = [c for c in compounds if len(c.split()) == 2]
     comp3 = [c for c in compounds if len(c.split()) == 3]
-    stripped = py_strip(full_name)
-    null_like = (
-        full_name.isNull()
-        | (stripped == "")
-        | F.lower(stripped).isin("nan", "none")
-    )
-    toks = F.filter(
-        F.split(py_title(F.regexp_replace(stripped, r"\.", "")), r"(?U)\s+"), lambda x: x != ""
+    staged = df.withColumn("_sn_s", py_strip(F.col(src)))
+    s = F.col("_sn_s")
+    staged = staged.withColumn(
+        "_sn_null", s.isNull() | (s == "") | F.lower(s).isin("nan", "none")
+    ).withColumn(
+        "_sn_toks",
+        F.filter(F.split(py_title(F.regexp_replace(s, r"\.", "")), r"(?U)\s+"), lambda x: x != ""),
     )
+    toks = F.col("_sn_toks")
     n = F.size(toks)
     has_particle = (n >= 2) & F.lower(F.get(toks, 0)).isin(particles) if particles else F.lit(False)
-    start = F.when(has_particle, 2).otherwise(1)
+    staged = staged.withColumn("_sn_start", F.when(has_particle, 2).otherwise(1))
+    start = F.col("_sn_start")
 
     def joined(k: int) -> Column:
         return F.lower(F.array_join(F.slice(toks, start, F.lit(k)), " "))
@@ -171,15 +188,17 @@ def split_full_name(full_name: Column, words: NameWords) -> Column:
     avail = n - start + 1
     c2 = (avail >= 2) & joined(2).isin(comp2) if comp2 else F.lit(False)
     c3 = (avail >= 3) & joined(3).isin(comp3) if comp3 else F.lit(False)
-    first_len = (start - 1) + F.when(c2, 2).when(c3, 3).otherwise(1)
+    staged = staged.withColumn("_sn_len", (start - 1) + F.when(c2, 2).when(c3, 3).otherwise(1))
+    first_len = F.col("_sn_len")
     first = F.array_join(F.slice(toks, F.lit(1), first_len), " ")
-    rest_len = F.greatest(n - first_len, F.lit(0))
-    last = F.array_join(F.slice(toks, first_len + 1, rest_len), " ")
-    return (
-        F.when(null_like | (n == 0), F.struct(F.lit("").alias("first_name"), F.lit("").alias("last_name")))
-        .when(n == 1, F.struct(F.get(toks, 0).alias("first_name"), F.lit("").alias("last_name")))
-        .otherwise(F.struct(first.alias("first_name"), last.alias("last_name")))
+    last = F.array_join(F.slice(toks, first_len + 1, F.greatest(n - first_len, F.lit(0))), " ")
+    blank = F.col("_sn_null") | (n == 0)
+    staged = staged.withColumn(
+        first_out, F.when(blank, F.lit("")).when(n == 1, F.get(toks, 0)).otherwise(first)
+    ).withColumn(
+        last_out, F.when(blank | (n == 1), F.lit("")).otherwise(last)
     )
+    return staged.drop("_sn_s", "_sn_null", "_sn_toks", "_sn_start", "_sn_len")
 
 
 def tidy_name(value: Column) -> Column:

@@ -37,21 +37,17 @@ def civilities(staged: DataFrame, words: NameWords) -> DataFrame:
 
 
 def clean_names(staged: DataFrame, words: NameWords) -> DataFrame:
-    return distinct_values(staged, "full_name").select(
-        "full_name", names.clean_full_name(F.col("full_name"), words).alias("clean_name")
-    )
+    return names.with_clean_name(distinct_values(staged, "full_name"), "full_name", "clean_name", words)
 
 
 def entity_types(staged: DataFrame, words: NameWords) -> DataFrame:
-    return distinct_values(staged, "full_name").select(
-        "full_name", names.entity_type(F.col("full_name"), words).alias("entity_type")
-    )
+    return names.with_entity_type(distinct_values(staged, "full_name"), "full_name", "entity_type", words)
 
 
 def split_names(staged: DataFrame, words: NameWords) -> DataFrame:
-    return distinct_values(staged, "full_name").select(
-        "full_name", names.split_full_name(F.col("full_name"), words).alias("s")
-    ).select("full_name", "s.first_name", "s.last_name")
+    return names.with_split_name(
+        distinct_values(staged, "full_name"), "full_name", "first_name", "last_name", words
+    )
 
 
 def tidy_names(staged: DataFrame) -> DataFrame:

@@ -403,3 +403,86 @@ def enrich_with_profiles(responses: DataFrame) -> DataFrame:
         F.coalesce("_phone", F.lit("")).alias("phone"),
         F.coalesce("_whatsapp", F.lit("")).alias("whatsapp"),
     )
+
+
+# ---------------------------------------------------------------- records
+
+_RAW_TEXT = [
+    "practitioner_id", "status_text", "civility", "full_name", "first_name", "last_name", "gender_text",
+    "birth_date_text", "specialty_text", "address", "city_text", "phone_text", "whatsapp_text",
+    "landline_text", "email",
+]
+
+
+def _raw(df: DataFrame, platform: str, **cols: Column) -> DataFrame:
+    """Shape extracted records like staged rows so one cleaning chain serves
+    both sources."""
+    sheet = F.concat(F.lit(platform.lower() + "_raw_"), F.date_format("run_ts", "yyyy-MM-dd"))
+    out = [sheet.alias("sheet"), F.col("run_ts"), F.col("page_no").cast("int").alias("page_no"),
+           F.col("pos").cast("int").alias("pos")]
+    for c in _RAW_TEXT:
+        out.append(cols.get(c, F.lit(None).cast("string")).cast("string").alias(c))
+    out += [
+        cols.get("languages", F.lit(None).cast("array<string>")).alias("languages"),
+        cols.get("care_acts", F.lit(None).cast("array<string>")).alias("care_acts"),
+        cols.get("diplomas", F.lit(None).cast("array<string>")).alias("diplomas"),
+        cols.get("profile_url", F.lit(None).cast("string")).alias("profile_url"),
+        cols.get("presentation", F.lit(None).cast("string")).alias("presentation"),
+        cols.get("last_login_text", F.lit(None).cast("string")).alias("last_login_text"),
+    ]
+    return df.select(*out)
+
+
+def _text_list(c: Column) -> Column:
+    return F.when(c.isNull() | (c == ""), F.array().cast("array<string>")).otherwise(F.split(c, ", "))
+
+
+def directory_records(responses: DataFrame) -> DataFrame:
+    """Raw directory records of every platform extracted from counted
+    responses, with profile and detail pages attached."""
+    med = med_cards(responses).alias("c").join(
+        med_profiles(responses).alias("p"),
+        (F.col("c.run_ts") == F.col("p.run_ts")) & (F.col("c.profile_url") == F.col("p.url")), "left",
+    ).select("c.*", F.col("p.phones").alias("_phones"), F.col("p.whatsapp").alias("_whatsapp"),
+             F.col("p.languages").alias("_languages"))
+    med_raw = _raw(
+        med, "Med", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
+        full_name=F.col("full_name"), specialty_text=F.col("specialty_text"), address=F.col("address"),
+        phone_text=F.col("_phones"), whatsapp_text=F.col("_whatsapp"),
+        languages=_text_list(F.col("_languages")),
+        care_acts=_text_list(F.col("care_acts")), profile_url=F.col("profile_url"),
+    )
+    dab = dabadoc_cards(responses).alias("c").join(
+        dabadoc_profiles(responses).alias("p"),
+        (F.col("c.run_ts") == F.col("p.run_ts")) & (F.col("c.profile_url") == F.col("p.url")), "left",
+    ).select("c.*", F.col("p.phone").alias("_phone"), F.col("p.address").alias("_address"),
+             F.col("p.languages").alias("_languages"), F.col("p.care_acts").alias("_acts"),
+             F.col("p.diplomas").alias("_diplomas"))
+    dab = dab.withColumn("_cap", split_caption(F.col("caption")))
+    dab_raw = _raw(
+        dab, "Dabadoc", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
+        full_name=F.col("_cap.name"), specialty_text=F.col("_cap.specialty"), city_text=F.col("_cap.city"),
+        address=F.col("_address"), phone_text=F.col("_phone"), languages=_text_list(F.col("_languages")),
+        care_acts=F.col("_acts"), diplomas=F.col("_diplomas"), profile_url=F.col("profile_url"),
+    )
+    nab = flatten_nabady(responses)
+    nab_raw = _raw(
+        nab, "Nabady", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
+        civility=F.col("civility"), first_name=F.col("first_name"), last_name=F.col("last_name"),
+        gender_text=F.col("gender"), birth_date_text=F.date_format("birth_date", "yyyy-MM-dd HH:mm:ss"),
+        specialty_text=F.col("specialty"), city_text=F.col("city"), phone_text=F.col("phone"),
+        landline_text=F.col("landline"), email=F.col("email"), languages=F.col("languages"),
+        last_login_text=F.date_format("last_login", "yyyy-MM-dd HH:mm:ss"),
+    )
+    doc = flatten_docdialy(responses)
+    details = docdialy_details(responses).withColumnRenamed("entity_id", "practitioner_id")
+    doc = doc.join(details.withColumnRenamed("languages", "_languages"), ["run_ts", "practitioner_id"], "left")
+    doc_raw = _raw(
+        doc, "Docdialy", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
+        full_name=F.col("full_name"), first_name=F.col("first_name"), last_name=F.col("last_name"),
+        gender_text=F.col("gender"), specialty_text=F.col("specialty"), address=F.col("address"),
+        city_text=F.col("city"), phone_text=F.col("phone"), email=F.col("email"),
+        languages=F.col("_languages"), care_acts=F.col("care_acts"), diplomas=F.col("certifications"),
+        presentation=F.col("presentation"),
+    )
+    return med_raw.unionByName(dab_raw).unionByName(nab_raw).unionByName(doc_raw)

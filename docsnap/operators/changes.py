@@ -382,3 +382,19 @@ def removed_history_rows(history: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def fetch_by_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Engaged rows of the newest snapshot whose (lower-cased platform
+    label, practitioner id) is in ``keys`` (columns platform, practitioner_id).
+    A semi join: each history row appears once however many keys match."""
+    newest = history.where(F.col("snapshot_ts") == latest_ts(history))
+    engaged = newest.where(F.col("status.label").isin(ENGAGED_LABELS)).withColumn(
+        "_p", F.lower(F.col("platform.label"))
+    )
+    wanted = keys.select(F.col("platform").alias("_p"), "practitioner_id").distinct()
+    found = engaged.join(wanted, ["_p", "practitioner_id"], "left_semi")
+    return found.select(
+        F.col("platform.id").alias("platform_id"), "practitioner_id",
+        F.col("status.label").alias("status_label"), "phone",
+    )

@@ -59,25 +59,51 @@ def engaged_states(history: DataFrame, labels: list[str] = ENGAGED_LABELS) -> Da
     )
 
 
-def platforms_at(history: DataFrame, ts: Column) -> DataFrame:
-    """Platform ids with any row (any status) at snapshot ``ts``."""
-    return history.where(F.col("snapshot_ts") == ts).select(
-        F.col("platform.id").alias("platform_id")
-    ).distinct()
+def engaged_state_at(history: DataFrame, ts: Column, platforms: DataFrame | None = None) -> DataFrame:
+    """Each key's engaged state in snapshot ``ts`` (greatest engaged row),
+    optionally only for ``platforms``.  Grouped by the key alone, so a
+    following join on the key reuses this shuffle."""
+    rows = history.where((F.col("snapshot_ts") == ts) & F.col("status.label").isin(ENGAGED_LABELS))
+    if platforms is not None:
+        rows = _restrict_rows(rows, platforms)
+    reduced = greatest_rows(rows, [F.col("platform.id").alias("platform_id"), "practitioner_id"])
+    return reduced.select(
+        "platform_id", "practitioner_id", F.col("r.snapshot_ts").alias("snapshot_ts"),
+        *[F.col(f"r.{c}").alias(c) for c in COMPARED_FIELDS],
+    )
 
 
-def latest_state_before(states: DataFrame, ts: Column) -> DataFrame:
+def latest_engaged_before(history: DataFrame, ts: Column, platforms: DataFrame | None = None) -> DataFrame:
     """Each key's engaged state in the greatest snapshot strictly before
-    ``ts`` (an as-of lookup)."""
-    before = states.where(F.col("snapshot_ts") < ts)
-    latest = before.groupBy(*KEY).agg(
-        F.max(F.struct("snapshot_ts", *COMPARED_FIELDS)).alias("s")
+    ``ts``: one aggregation over the key of the greatest
+    (snapshot, row) pair, combined map-side before the shuffle."""
+    rows = history.where((F.col("snapshot_ts") < ts) & F.col("status.label").isin(ENGAGED_LABELS))
+    if platforms is not None:
+        rows = _restrict_rows(rows, platforms)
+    best = rows.groupBy(F.col("platform.id").alias("platform_id"), "practitioner_id").agg(
+        F.max(F.struct(F.col("snapshot_ts").alias("ts"), F.struct(*LISTING_COLUMNS).alias("row"))).alias("b")
     )
-    return latest.select(
-        *KEY, "s.snapshot_ts", *[F.col(f"s.{c}").alias(c) for c in COMPARED_FIELDS]
+    return best.select(
+        "platform_id", "practitioner_id", F.col("b.ts").alias("snapshot_ts"),
+        *[F.col(f"b.row.{c}").alias(c) for c in COMPARED_FIELDS],
     )
 
 
+def _restrict_rows(rows: DataFrame, platforms: DataFrame) -> DataFrame:
+    """History rows of the given platform ids (a small broadcast list)."""
+    return rows.join(
+        broadcast_if_small(platforms.withColumnRenamed("platform_id", "_pid")),
+        F.col("platform.id") == F.col("_pid"), "left_semi",
+    )
+
+
+def platforms_at(history: DataFrame, ts: Column) -> DataFrame:
+    """Platform ids with any row (any status) at snapshot ``ts``."""
+    return history.where(F.col("snapshot_ts") == ts).select(
+        F.col("platform.id").alias("platform_id")
+    ).distinct()
+
+
 def differing_fields(new_prefix: str, old_prefix: str) -> Column:
     """Sorted names of the compared fields whose values are not null-safe
     equal (dimensions compare by id and label)."""
@@ -121,11 +147,10 @@ def _restrict_to_platforms(states: DataFrame, platforms: DataFrame) -> DataFrame
 
 def changes_pair(history: DataFrame) -> DataFrame:
     """Changelog between the newest snapshot and the one before it."""
-    states = engaged_states(history)
     new_ts, old_ts = latest_ts(history), previous_ts(history)
     platforms = platforms_at(history, new_ts)
-    new_states = states.where(F.col("snapshot_ts") == new_ts)
-    old_states = _restrict_to_platforms(states.where(F.col("snapshot_ts") == old_ts), platforms)
+    new_states = engaged_state_at(history, new_ts)
+    old_states = engaged_state_at(history, old_ts, platforms)
     changes = compare_states(new_states, old_states)
     return changes.select(
         "change_type",
@@ -141,11 +166,10 @@ def changes_all_before(history: DataFrame) -> DataFrame:
     """The newest snapshot against each key's latest engaged state in all
     earlier history.  A key that left long ago is reported again, and a
     returning key is not an addition."""
-    states = engaged_states(history)
     new_ts = latest_ts(history)
     platforms = platforms_at(history, new_ts)
-    new_states = states.where(F.col("snapshot_ts") == new_ts)
-    old_states = _restrict_to_platforms(latest_state_before(states, new_ts), platforms)
+    new_states = engaged_state_at(history, new_ts)
+    old_states = latest_engaged_before(history, new_ts, platforms)
     changes = compare_states(new_states, old_states)
     return changes.select(
         "change_type",
@@ -304,12 +328,11 @@ def _as_text(c: str, dtype: str) -> Column:
 def field_diff(history: DataFrame) -> DataFrame:
     """Before and after values, as text, of each differing field of the keys
     engaged in both of the two newest snapshots."""
-    states = engaged_states(history)
-    types = dict(states.dtypes)
     new_ts, old_ts = latest_ts(history), previous_ts(history)
     platforms = platforms_at(history, new_ts)
-    new_states = states.where(F.col("snapshot_ts") == new_ts)
-    old_states = _restrict_to_platforms(states.where(F.col("snapshot_ts") == old_ts), platforms)
+    new_states = engaged_state_at(history, new_ts)
+    old_states = engaged_state_at(history, old_ts, platforms)
+    types = dict(new_states.dtypes)
     n = new_states.select(*KEY, *[_as_text(c, types[c]).alias(f"n_{c}") for c in COMPARED_FIELDS],
                           *[F.col(c).alias(f"nv_{c}") for c in COMPARED_FIELDS])
     o = old_states.select(*KEY, *[_as_text(c, types[c]).alias(f"o_{c}") for c in COMPARED_FIELDS],

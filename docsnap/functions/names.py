@@ -210,3 +210,15 @@ def tidy_name(value: Column) -> Column:
     )
     kept = F.filter(words, lambda x, i: (i == 0) | (x != F.get(words, i - 1)))
     return F.array_join(kept, " ")
+
+
+# Whole tokens dropped from a name by the stop-token variant of cleaning.
+STOP_TOKENS = ("dr", "docteur", ".")
+
+
+def drop_stop_tokens(value: Column, tokens: tuple[str, ...] = STOP_TOKENS) -> Column:
+    """Remove the whole white-space-separated tokens 'dr', 'docteur' and '.'
+    (ignoring case) and join the rest with single spaces."""
+    words = F.split(py_strip(value), r"(?U)\s+")
+    kept = F.filter(words, lambda w: (w != "") & ~F.lower(w).isin(list(tokens)))
+    return F.array_join(kept, " ")

@@ -214,3 +214,16 @@ def unify_schema(staged: DataFrame, snapshot_ts: str) -> DataFrame:
 
 def py_strip_col(c: str) -> Column:
     return py_strip(F.col(c))
+
+
+def stop_token_names(staged: DataFrame) -> DataFrame:
+    """Distinct full names without the stop tokens 'dr', 'docteur' and '.'."""
+    return distinct_values(staged, "full_name").select(
+        "full_name", names.drop_stop_tokens(F.col("full_name")).alias("name")
+    )
+
+
+def fill_blanks(df: DataFrame) -> DataFrame:
+    """Missing text becomes '' before storing; other types keep NULL."""
+    text_columns = [name for name, dtype in df.dtypes if dtype == "string"]
+    return df.na.fill("", subset=text_columns)

@@ -212,3 +212,15 @@ where s.p not in (select p from seen where p is not null) or status in ('Actif',
 
 def unified_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.unify_schema(staged_rows(spark, data_dir), UNIFIED_SNAPSHOT_TS)
+
+
+def stop_token_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.stop_token_names(staged_rows(spark, data_dir))
+
+
+STOP_TOKEN_NAMES_SQL = """
+select full_name,
+       array_to_string(list_filter(regexp_split_to_array(regexp_replace(full_name, '^\\s+|\\s+$', '', 'g'), '\\s+'),
+                                   lambda w: w <> '' and lower(w) not in ('dr', 'docteur', '.')), ' ') as name
+from (select distinct full_name from staged_rows where full_name is not null) t
+"""

@@ -24,6 +24,13 @@ STAGED_SNAPSHOT_TS = "2026-01-05 12:00:00"
 ONCE_PER_RUN = ["Nabady"]
 
 
+def require_rows(snapshot: DataFrame) -> None:
+    """A load whose platforms all came back empty is an error, not an empty
+    snapshot."""
+    if snapshot.isEmpty():
+        raise ValueError("no platform produced rows for this load")
+
+
 def clean_records(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
     return directory.clean_directory(
         raw, rules.load_name_words(spark, data_dir), rules.load_city_rules(spark, data_dir),
@@ -48,7 +55,7 @@ def build_snapshot(spark: SparkSession, data_dir: str, raw: DataFrame, history:
     cleaned = clean_records(spark, data_dir, raw).checkpoint()
     scoped = directory.in_load_scope(cleaned, history, full=full)
     once = directory.first_seen_only(scoped, ONCE_PER_RUN)
-    return directory.conform(once, dimensions.registry(history), snapshot_ts)
+    return cleaning.fill_blanks(directory.conform(once, dimensions.registry(history), snapshot_ts))
 
 
 def load_from_staged(spark: SparkSession, data_dir: str, history_path: str,
@@ -57,6 +64,7 @@ def load_from_staged(spark: SparkSession, data_dir: str, history_path: str,
     kept, rejected = cleaning.split_loadable(staged_rows(spark, data_dir))
     rejected.write.mode("overwrite").parquet(f"{history_path.rstrip('/')}_quarantine")
     snapshot = build_snapshot(spark, data_dir, kept, history, F.lit(snapshot_ts))
+    require_rows(snapshot)
     sinks.append_snapshot(snapshot, history_path)
     return sinks.read_history(spark, history_path)
 
@@ -84,6 +92,7 @@ def load_from_responses(spark: SparkSession, data_dir: str, history_path: str,
     snapshot = build_snapshot(spark, data_dir, rest_raw.drop("run_ts"), history, run).unionByName(
         build_snapshot(spark, data_dir, full_raw.drop("run_ts"), history, run, full=True)
     )
+    require_rows(snapshot)
     sinks.append_snapshot(snapshot, history_path)
     return sinks.read_history(spark, history_path)
 

@@ -32,3 +32,14 @@ def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy step (regular expressions, page parsing) over the
+    cluster's cores when its input has fewer partitions than that.
+
+    Large inputs already arrive in many file splits and are left alone, so
+    the extra shuffle is paid only by small inputs that would otherwise run
+    on a handful of cores."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

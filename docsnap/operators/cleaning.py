@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from docsnap.functions import names, places, values
 from docsnap.functions.rules import CityRules, NameWords
 from docsnap.functions.text import is_blank, py_strip
+from docsnap.operators.broadcast import spread_for_cpu
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull()).select(column).distinct()
 
 
+
 def per_column_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct non-null (column, value) pairs of several string columns."""
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
@@ -37,11 +39,11 @@ def civilities(staged: DataFrame, words: NameWords) -> DataFrame:
 
 
 def clean_names(staged: DataFrame, words: NameWords) -> DataFrame:
-    return names.with_clean_name(distinct_values(staged, "full_name"), "full_name", "clean_name", words)
+    return names.with_clean_name(spread_for_cpu(distinct_values(staged, "full_name")), "full_name", "clean_name", words)
 
 
 def entity_types(staged: DataFrame, words: NameWords) -> DataFrame:
-    return names.with_entity_type(distinct_values(staged, "full_name"), "full_name", "entity_type", words)
+    return names.with_entity_type(spread_for_cpu(distinct_values(staged, "full_name")), "full_name", "entity_type", words)
 
 
 def split_names(staged: DataFrame, words: NameWords) -> DataFrame:

@@ -17,7 +17,7 @@ from docsnap.functions import names, places, values
 from docsnap.functions.rules import CityRules, NameWords
 from docsnap.functions.text import is_blank, py_strip
 from docsnap.operators import dimensions
-from docsnap.operators.broadcast import broadcast_if_small
+from docsnap.operators.broadcast import broadcast_if_small, spread_for_cpu
 from docsnap.schemas import DIMENSIONS, LISTING_COLUMNS
 
 ACTIVITY_WINDOW_DAYS = 45
@@ -65,11 +65,13 @@ def _platform_scrub(df: DataFrame, null_tokens: list[str]) -> DataFrame:
 
 
 def clean_directory(raw: DataFrame, words: NameWords, city_rules: CityRules,
-                    specialty_rules: list[tuple[str, str]]) -> DataFrame:
-    """Clean raw directory records (staged-row columns plus ``sheet``)."""
+                    specialty_rules: list[tuple[str, str]], carry: list[str] | None = None) -> DataFrame:
+    """Clean raw directory records (staged-row columns plus ``sheet``);
+    ``carry`` names extra columns passed through unchanged."""
+    carry = list(carry or [])
     platform = F.lower(values.sheet_platform(F.col("sheet")))
     has_full = ~is_blank(F.col("full_name"))
-    named = names.with_clean_name(raw, "full_name", "_clean_name", words)
+    named = names.with_clean_name(spread_for_cpu(raw), "full_name", "_clean_name", words)
     named = names.with_split_name(named, "_clean_name", "_split_first", "_split_last", words)
     split = F.struct(F.col("_split_first").alias("first_name"), F.col("_split_last").alias("last_name"))
     city_source = F.when(is_blank(F.col("city_text")), places.detect_city(F.col("address"), city_rules)).otherwise(
@@ -93,7 +95,7 @@ def clean_directory(raw: DataFrame, words: NameWords, city_rules: CityRules,
     )
     civility = F.when(F.col("_platform") == "nabady", F.regexp_replace(civility, r"\.", "")).otherwise(civility)
     cleaned = staged.select(
-        "sheet", "page_no", "pos", "_platform",
+        "sheet", "page_no", "pos", "_platform", *carry,
         pid.alias("practitioner_id"),
         values.recoded_status(F.col("sheet"), F.col("status_text")).alias("status"),
         civility.alias("civility"),
@@ -120,16 +122,20 @@ def clean_directory(raw: DataFrame, words: NameWords, city_rules: CityRules,
     )
 
 
-def in_load_scope(cleaned: DataFrame, history: DataFrame, full: bool = False) -> DataFrame:
+def in_load_scope(cleaned: DataFrame, history: DataFrame, full: bool | Column = False) -> DataFrame:
     """Keep every row of a platform's first load (no history row of that
-    platform) and engaged rows otherwise; every row when ``full``."""
-    if full:
+    platform) and engaged rows otherwise; every row where ``full`` holds
+    (a flag, or a boolean column per row)."""
+    if isinstance(full, bool) and full:
         return cleaned
     seen = history.select(F.lower(F.col("platform.label")).alias("_p")).distinct().withColumn(
         "_seen", F.lit(True)
     )
     joined = cleaned.withColumn("_p", F.lower("platform")).join(broadcast_if_small(seen), "_p", "left")
-    return joined.where(F.col("_seen").isNull() | F.col("status").isin("Actif", "Passif")).drop("_p", "_seen")
+    keep = F.col("_seen").isNull() | F.col("status").isin("Actif", "Passif")
+    if not isinstance(full, bool):
+        keep = keep | F.coalesce(full, F.lit(False))
+    return joined.where(keep).drop("_p", "_seen")
 
 
 def first_seen_only(cleaned: DataFrame, platforms: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docsnap.functions import rules
 from docsnap.operators import cleaning, dimensions, directory
+from docsnap.operators.broadcast import broadcast_if_small
 from docsnap.session import checkpoint_root, scratch_folder
 from docsnap.sources import responses as rs
 from docsnap.sources import sinks
@@ -31,10 +32,11 @@ def require_rows(snapshot: DataFrame) -> None:
         raise ValueError("no platform produced rows for this load")
 
 
-def clean_records(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
+def clean_records(spark: SparkSession, data_dir: str, raw: DataFrame,
+                  carry: list[str] | None = None) -> DataFrame:
     return directory.clean_directory(
         raw, rules.load_name_words(spark, data_dir), rules.load_city_rules(spark, data_dir),
-        rules.load_specialty_rules(spark, data_dir),
+        rules.load_specialty_rules(spark, data_dir), carry=carry,
     )
 
 
@@ -48,12 +50,16 @@ def build_snapshot(spark: SparkSession, data_dir: str, raw: DataFrame, history:
                    snapshot_ts: Column, full: bool = False) -> DataFrame:
     """Clean, scope, deduplicate and conform raw records into snapshot rows.
 
+    Rows are kept whatever their status when ``full`` is set, or when
+    ``raw`` has a true ``_keep_all`` column (a platform crawled in full).
     The cleaned records are checkpointed to the shared checkpoint folder:
     the lineage is cut once, and the scope, deduplication and id steps read
     the stored records instead of re-running the cleaning chain."""
     checkpoint_root(spark)
-    cleaned = clean_records(spark, data_dir, raw).checkpoint()
-    scoped = directory.in_load_scope(cleaned, history, full=full)
+    if "_keep_all" not in raw.columns:
+        raw = raw.withColumn("_keep_all", F.lit(full))
+    cleaned = clean_records(spark, data_dir, raw, carry=["_keep_all"]).checkpoint()
+    scoped = directory.in_load_scope(cleaned, history, full=F.col("_keep_all")).drop("_keep_all")
     once = directory.first_seen_only(scoped, ONCE_PER_RUN)
     return cleaning.fill_blanks(directory.conform(once, dimensions.registry(history), snapshot_ts))
 
@@ -86,12 +92,11 @@ def load_from_responses(spark: SparkSession, data_dir: str, history_path: str,
     history = listing_history(spark, data_dir)
     full_platforms = crawl_runs(spark, data_dir).where(
         (F.col("run_ts") == run) & (F.col("scope") == "full")
-    ).select(F.lower("platform").alias("_p")).distinct()
-    full_raw = raw.join(full_platforms, F.substring_index("sheet", "_raw_", 1) == F.col("_p"), "left_semi")
-    rest_raw = raw.join(full_platforms, F.substring_index("sheet", "_raw_", 1) == F.col("_p"), "left_anti")
-    snapshot = build_snapshot(spark, data_dir, rest_raw.drop("run_ts"), history, run).unionByName(
-        build_snapshot(spark, data_dir, full_raw.drop("run_ts"), history, run, full=True)
-    )
+    ).select(F.lower("platform").alias("_p"), F.lit(True).alias("_full")).distinct()
+    flagged = raw.join(
+        broadcast_if_small(full_platforms), F.substring_index("sheet", "_raw_", 1) == F.col("_p"), "left"
+    ).withColumn("_keep_all", F.coalesce(F.col("_full"), F.lit(False))).drop("_p", "_full", "run_ts")
+    snapshot = build_snapshot(spark, data_dir, flagged, history, run)
     require_rows(snapshot)
     sinks.append_snapshot(snapshot, history_path)
     return sinks.read_history(spark, history_path)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from docsnap.operators.broadcast import spread_for_cpu
 from docsnap.sources import html_tree as ht
 
 # The parsers run inside Python workers; ship their code with the task so
@@ -194,5 +195,5 @@ def extract_html(pages: DataFrame, parser: str, schema: str) -> DataFrame:
                     rows.append({k: row.get(k) for k in out_fields})
             yield pd.DataFrame(rows, columns=out_fields)
 
-    cols = pages.select("response_id", "run_ts", "page_no", "url", "body")
+    cols = spread_for_cpu(pages.select("response_id", "run_ts", "page_no", "url", "body"))
     return cols.mapInPandas(run, schema)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from docsnap.functions.text import is_blank, py_strip
 from docsnap.functions.values import parse_iso_timestamp
+from docsnap.operators.broadcast import left_join_matchable
 from docsnap.sources import pages as html_pages
 
 NEVER_LOGGED_IN = "1900-01-01 00:00:00"
@@ -288,8 +289,9 @@ def enrich_with_details(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Attach detail payloads to each listing; listings without details
     keep empty values."""
     d = details.withColumnRenamed("entity_id", "practitioner_id")
-    joined = listings.select("response_id", "pos", "run_ts", "practitioner_id").join(
-        d, ["run_ts", "practitioner_id"], "left"
+    joined = left_join_matchable(
+        listings.select("response_id", "pos", "run_ts", "practitioner_id"), d,
+        ["run_ts", "practitioner_id"], F.col("practitioner_id") != "",
     )
     empty = F.array().cast("array<string>")
     return joined.select(
@@ -396,7 +398,9 @@ def enrich_with_profiles(responses: DataFrame) -> DataFrame:
     )
     cards = med.unionByName(dab)
     profiles = med_p.unionByName(dab_p).withColumn("_has", F.lit(True))
-    joined = cards.join(profiles, ["platform", "run_ts", "profile_url"], "left")
+    joined = left_join_matchable(
+        cards, profiles, ["platform", "run_ts", "profile_url"], F.col("profile_url") != ""
+    )
     return joined.select(
         "platform", "response_id", "pos", "run_ts", "practitioner_id",
         F.coalesce("_has", F.lit(False)).alias("has_profile"),
@@ -440,11 +444,13 @@ def _text_list(c: Column) -> Column:
 def directory_records(responses: DataFrame) -> DataFrame:
     """Raw directory records of every platform extracted from counted
     responses, with profile and detail pages attached."""
-    med = med_cards(responses).alias("c").join(
-        med_profiles(responses).alias("p"),
-        (F.col("c.run_ts") == F.col("p.run_ts")) & (F.col("c.profile_url") == F.col("p.url")), "left",
-    ).select("c.*", F.col("p.phones").alias("_phones"), F.col("p.whatsapp").alias("_whatsapp"),
-             F.col("p.languages").alias("_languages"))
+    med_p = med_profiles(responses).select(
+        "run_ts", F.col("url").alias("profile_url"), F.col("phones").alias("_phones"),
+        F.col("whatsapp").alias("_whatsapp"), F.col("languages").alias("_languages"),
+    )
+    med = left_join_matchable(
+        med_cards(responses), med_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
+    )
     med_raw = _raw(
         med, "Med", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
         full_name=F.col("full_name"), specialty_text=F.col("specialty_text"), address=F.col("address"),
@@ -452,12 +458,14 @@ def directory_records(responses: DataFrame) -> DataFrame:
         languages=_text_list(F.col("_languages")),
         care_acts=_text_list(F.col("care_acts")), profile_url=F.col("profile_url"),
     )
-    dab = dabadoc_cards(responses).alias("c").join(
-        dabadoc_profiles(responses).alias("p"),
-        (F.col("c.run_ts") == F.col("p.run_ts")) & (F.col("c.profile_url") == F.col("p.url")), "left",
-    ).select("c.*", F.col("p.phone").alias("_phone"), F.col("p.address").alias("_address"),
-             F.col("p.languages").alias("_languages"), F.col("p.care_acts").alias("_acts"),
-             F.col("p.diplomas").alias("_diplomas"))
+    dab_p = dabadoc_profiles(responses).select(
+        "run_ts", F.col("url").alias("profile_url"), F.col("phone").alias("_phone"),
+        F.col("address").alias("_address"), F.col("languages").alias("_languages"),
+        F.col("care_acts").alias("_acts"), F.col("diplomas").alias("_diplomas"),
+    )
+    dab = left_join_matchable(
+        dabadoc_cards(responses), dab_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
+    )
     dab = dab.withColumn("_cap", split_caption(F.col("caption")))
     dab_raw = _raw(
         dab, "Dabadoc", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
@@ -476,7 +484,10 @@ def directory_records(responses: DataFrame) -> DataFrame:
     )
     doc = flatten_docdialy(responses)
     details = docdialy_details(responses).withColumnRenamed("entity_id", "practitioner_id")
-    doc = doc.join(details.withColumnRenamed("languages", "_languages"), ["run_ts", "practitioner_id"], "left")
+    doc = left_join_matchable(
+        doc, details.withColumnRenamed("languages", "_languages"), ["run_ts", "practitioner_id"],
+        F.col("practitioner_id") != "",
+    )
     doc_raw = _raw(
         doc, "Docdialy", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
         full_name=F.col("full_name"), first_name=F.col("first_name"), last_name=F.col("last_name"),

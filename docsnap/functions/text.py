@@ -92,7 +92,7 @@ def fold_label(c: Column) -> Column:
 
 
 def python_fold(text: str) -> str:
-    """Pure-Python reference of :func:`fold_label`, for tests and docs."""
+    """Pure-Python version of :func:`fold_label`, for tests and docs."""
     nfd = unicodedata.normalize("NFD", text.strip().lower())
     return "".join(x for x in nfd if unicodedata.category(x) != "Mn")
 

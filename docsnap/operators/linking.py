@@ -83,3 +83,13 @@ def link_by_contact(history: DataFrame) -> DataFrame:
     return nodes.join(labels, "node").join(sized, "label").select(
         "platform_id", "practitioner_id", F.col("label").alias("person"), "group_size"
     )
+
+
+def persons_by_platform_count(linked: DataFrame) -> DataFrame:
+    """How many presumed persons are listed on 1, 2, ... platforms: the
+    linked listings (person, platform_id) reduced per person, then counted
+    per number of platforms."""
+    per_person = linked.groupBy("person").agg(F.count_distinct("platform_id").alias("platforms"))
+    return per_person.groupBy(F.col("platforms").cast("int").alias("platforms")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("persons")
+    )

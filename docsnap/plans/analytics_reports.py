@@ -65,3 +65,30 @@ def inferred_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     return specialty_model.infer_categories(
         staged_rows(spark, data_dir), rules.load_specialty_rules(spark, data_dir)
     )
+
+
+def crawl_run_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run indicators per platform from the crawl runs."""
+    from docsnap.sources.tables import crawl_runs
+
+    return analytics.crawl_run_indicators(crawl_runs(spark, data_dir))
+
+
+CRAWL_RUN_INDICATORS_SQL = """
+with r as (select platform, run_ts,
+                  max((state = 'loaded')::int) as l, max((state = 'interrupted')::int) as i,
+                  max((state = 'landed')::int) as d, max((state = 'running')::int) as g,
+                  avg(case when finished_at is not null
+                           then date_diff('second', started_at, finished_at) / 60.0 end) as m
+           from crawl_runs group by platform, run_ts)
+select platform, count(*)::bigint as runs, sum(l)::bigint as loaded_runs,
+       sum(i)::bigint as interrupted_runs, sum(d)::bigint as landed_runs,
+       sum(g)::bigint as running_runs, avg(m)::double as mean_minutes,
+       max(case when l = 1 then run_ts end) as last_loaded_ts, max(run_ts) as last_run_ts
+from r group by platform
+"""
+
+
+def persons_by_platform_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presumed persons of the latest snapshot by number of platforms."""
+    return linking.persons_by_platform_count(linking.link_by_contact(listing_history(spark, data_dir)))

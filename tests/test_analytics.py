@@ -118,3 +118,17 @@ def test_specialty_model_held_out_accuracy(spark, small_dir):
     assert rows
     accuracy = sum(r.truth == r.predicted_category for r in rows) / len(rows)
     assert accuracy >= 0.8
+
+
+def test_persons_by_platform_count_matches_union_find(spark, small_dir):
+    history = listing_history(spark, small_dir)
+    newest = history.select(F.max("snapshot_ts")).first()[0]
+    groups = _brute_force(history.where(F.col("snapshot_ts") == newest).collect())
+    platforms: dict = {}
+    for node, (person, _) in groups.items():
+        platforms.setdefault(person, set()).add(node.split("|")[0])
+    expected: dict = {}
+    for ps in platforms.values():
+        expected[len(ps)] = expected.get(len(ps), 0) + 1
+    got = {r.platforms: r.persons for r in linking.persons_by_platform_count(linking.link_by_contact(history)).collect()}
+    assert got == expected

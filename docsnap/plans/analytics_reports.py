@@ -11,6 +11,9 @@ from docsnap.sources.tables import listing_history, staged_rows
 
 
 def listing_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: first and last snapshot stored, and in how many snapshots
+    it was stored and engaged.
+    """
     return analytics.lifespans(listing_history(spark, data_dir))
 
 
@@ -24,6 +27,9 @@ from listing_history group by platform.id, practitioner_id
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of status changes between consecutive snapshots of each platform,
+    unchanged statuses included.
+    """
     return analytics.status_transitions(listing_history(spark, data_dir))
 
 
@@ -50,18 +56,30 @@ group by all
 
 
 def distinct_listings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct listings ever stored per city
+    (HyperLogLog++, within a few percent).
+    """
     return analytics.approx_distinct_by_city(listing_history(spark, data_dir))
 
 
 def login_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days since the last login per
+    snapshot.
+    """
     return analytics.login_age_quantiles(listing_history(spark, data_dir))
 
 
 def linked_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of the latest snapshot grouped into presumed persons by shared
+    phone or email, transitively.
+    """
     return linking.link_by_contact(listing_history(spark, data_dir))
 
 
 def inferred_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category for staged specialty texts no keyword rule matches,
+    learnt from those the rules classify.
+    """
     return specialty_model.infer_categories(
         staged_rows(spark, data_dir), rules.load_specialty_rules(spark, data_dir)
     )

@@ -18,6 +18,9 @@ UNIFIED_SNAPSHOT_TS = "2026-01-05 12:00:00"
 
 
 def civility_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Civility title at the start of each distinct staged full name, when it
+    is a listed form.
+    """
     return cleaning.civilities(staged_rows(spark, data_dir), rules.load_name_words(spark, data_dir))
 
 
@@ -31,22 +34,37 @@ from (select distinct full_name from staged_rows where full_name is not null) t
 
 
 def cleaned_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct staged full name with the person's name isolated from
+    titles, establishment words and noise.
+    """
     return cleaning.clean_names(staged_rows(spark, data_dir), rules.load_name_words(spark, data_dir))
 
 
 def entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct staged full name labelled practitioner ('Medecin'),
+    establishment or unknown.
+    """
     return cleaning.entity_types(staged_rows(spark, data_dir), rules.load_name_words(spark, data_dir))
 
 
 def split_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct staged full name split into first and last name (particles
+    and compound given names honoured).
+    """
     return cleaning.split_names(staged_rows(spark, data_dir), rules.load_name_words(spark, data_dir))
 
 
 def tidied_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct staged first or last name title-cased, hyphens as spaces,
+    adjacent repeats collapsed.
+    """
     return cleaning.tidy_names(staged_rows(spark, data_dir))
 
 
 def scrubbed_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of id, status, civility and email with cells holding
+    only a null token blanked.
+    """
     return cleaning.scrub_null_tokens(staged_rows(spark, data_dir), rules.load_name_words(spark, data_dir))
 
 
@@ -65,6 +83,9 @@ from v
 
 
 def stripped_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct full names and ids without Arabic script and angle brackets
+    (ids also without hyphens).
+    """
     return cleaning.strip_characters(staged_rows(spark, data_dir))
 
 
@@ -82,6 +103,9 @@ from v
 
 
 def trailing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged profile URLs with the practitioner id taken from their
+    last dash-separated token.
+    """
     return cleaning.trailing_ids(staged_rows(spark, data_dir))
 
 
@@ -94,6 +118,9 @@ from (select distinct profile_url from staged_rows where profile_url is not null
 
 
 def recoded_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged row with its status recoded to Actif, Passif or Fictif
+    (Docdialy sheets) or trimmed.
+    """
     return cleaning.recode_status(staged_rows(spark, data_dir))
 
 
@@ -109,6 +136,9 @@ from staged_rows
 
 
 def address_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged addresses with the first city of the ordered detection
+    list they contain.
+    """
     return cleaning.detect_cities(staged_rows(spark, data_dir), rules.load_city_rules(spark, data_dir))
 
 
@@ -122,10 +152,16 @@ from a left join m on a.address = m.address group by a.address
 
 
 def specialty_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged specialty texts mapped to categories by ordered keyword
+    rules.
+    """
     return cleaning.classify_specialties(staged_rows(spark, data_dir), rules.load_specialty_rules(spark, data_dir))
 
 
 def city_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged city texts with the telephone country prefix chosen by
+    ordered keyword rules.
+    """
     return cleaning.dial_prefixes(staged_rows(spark, data_dir), rules.load_city_rules(spark, data_dir))
 
 
@@ -139,18 +175,30 @@ from c left join m on c.city_text is not distinct from m.city_text group by c.ci
 
 
 def normalized_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged city texts normalised: title case, null tokens blanked,
+    misspellings replaced.
+    """
     return cleaning.normalize_cities(staged_rows(spark, data_dir), rules.load_city_rules(spark, data_dir))
 
 
 def normalized_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged (phone, city) pairs with every number found and given
+    its country prefix.
+    """
     return cleaning.normalize_phones(staged_rows(spark, data_dir), rules.load_city_rules(spark, data_dir))
 
 
 def normalized_single_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct Docdialy phone cells repaired as one number with the Moroccan
+    prefix.
+    """
     return cleaning.normalize_single_phones(staged_rows(spark, data_dir))
 
 
 def normalized_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged language lists rendered as text, the Arabic word for
+    Arabic shown as 'Arabe'.
+    """
     return cleaning.normalize_languages(staged_rows(spark, data_dir))
 
 
@@ -161,6 +209,9 @@ from (select distinct languages from staged_rows where languages is not null) t
 
 
 def normalized_genders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (platform, gender text) pairs normalised the way each platform
+    needs.
+    """
     return cleaning.normalize_genders(staged_rows(spark, data_dir))
 
 
@@ -178,6 +229,9 @@ from g
 
 
 def parsed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged date texts parsed to wall-clock timestamps (offsets
+    dropped, bad text null).
+    """
     return cleaning.parse_timestamps(staged_rows(spark, data_dir))
 
 
@@ -195,6 +249,9 @@ where practitioner_id is not null and regexp_replace(practitioner_id, '^\\s+|\\s
 
 
 def load_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows a load keeps: every row on a platform's first load, engaged
+    rows afterwards.
+    """
     return cleaning.select_load_scope(staged_rows(spark, data_dir), listing_history(spark, data_dir))
 
 
@@ -211,10 +268,16 @@ where s.p not in (select p from seen where p is not null) or status in ('Actif',
 
 
 def unified_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows of all platforms conformed to the sixteen stored columns,
+    stamped with the run time.
+    """
     return cleaning.unify_schema(staged_rows(spark, data_dir), UNIFIED_SNAPSHOT_TS)
 
 
 def stop_token_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct staged full names without the stop tokens 'dr', 'docteur' and
+    '.'.
+    """
     return cleaning.stop_token_names(staged_rows(spark, data_dir))
 
 

@@ -29,6 +29,7 @@ LATEST_SNAPSHOT_ROWS_SQL = f"select * from {LATEST}"
 
 
 def listing_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of listings in the latest snapshot (0 for an empty history)."""
     return kpi.total(_latest(spark, data_dir))
 
 
@@ -36,6 +37,9 @@ LISTING_TOTAL_SQL = f"select count(*)::bigint as n from {LATEST}"
 
 
 def distinct_specialty_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct specialty ids in the latest snapshot; blank and
+    placeholder ids count.
+    """
     return kpi.distinct_ids(_latest(spark, data_dir), "specialty")
 
 
@@ -43,6 +47,9 @@ DISTINCT_SPECIALTY_IDS_SQL = f"select count(distinct specialty.id)::bigint as n
 
 
 def distinct_city_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct city ids in the latest snapshot; blank and
+    placeholder ids count.
+    """
     return kpi.distinct_ids(_latest(spark, data_dir), "city")
 
 
@@ -59,18 +66,30 @@ from (select {dim}.id as g, min({dim}.label) as label, count(*)::bigint as n
 
 
 def listings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per city id in the latest snapshot with the least label, ranked
+    largest first.
+    """
     return kpi.by_dimension(_latest(spark, data_dir), "city")
 
 
 def listings_per_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per specialty id in the latest snapshot with the least label,
+    ranked largest first.
+    """
     return kpi.by_dimension(_latest(spark, data_dir), "specialty")
 
 
 def listings_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per status id in the latest snapshot with the least label,
+    ranked largest first.
+    """
     return kpi.by_dimension(_latest(spark, data_dir), "status")
 
 
 def listings_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per platform id in the latest snapshot with the least label,
+    ranked largest first.
+    """
     return kpi.by_dimension(_latest(spark, data_dir), "platform")
 
 
@@ -90,14 +109,23 @@ from (select platform.id as g, min(platform.label) as platform_label, count(*)::
 
 
 def active_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with status exactly 'Actif' per platform in the latest
+    snapshot, ranked.
+    """
     return kpi.status_per_platform(_latest(spark, data_dir), "Actif")
 
 
 def passive_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with status exactly 'Passif' per platform in the latest
+    snapshot, ranked.
+    """
     return kpi.status_per_platform(_latest(spark, data_dir), "Passif")
 
 
 def fictive_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with status exactly 'Fictif' per platform in the latest
+    snapshot, ranked.
+    """
     return kpi.status_per_platform(_latest(spark, data_dir), "Fictif")
 
 
@@ -122,10 +150,16 @@ left join (select platform_id, count(*) as n,
 
 
 def cities_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform, the number and '|'-joined sorted set of distinct city
+    labels in the latest snapshot.
+    """
     return kpi.labels_per_platform(_latest(spark, data_dir), "city")
 
 
 def specialties_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform, the number and '|'-joined sorted set of distinct specialty
+    labels in the latest snapshot.
+    """
     return kpi.labels_per_platform(_latest(spark, data_dir), "specialty")
 
 
@@ -134,6 +168,9 @@ SPECIALTIES_PER_PLATFORM_SQL = _labels_sql("specialty")
 
 
 def listing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per snapshot, platform id and exact status label over the whole
+    history, for trend charts.
+    """
     return kpi.kpi_trend(listing_history(spark, data_dir))
 
 
@@ -144,6 +181,9 @@ from listing_history group by all
 
 
 def city_specialty_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per (city, specialty) in the latest snapshot with each pair's
+    share of its city.
+    """
     return kpi.city_specialty_coverage(_latest(spark, data_dir))
 
 
@@ -159,6 +199,9 @@ group by s.city.id, s.specialty.id
 
 
 def snapshot_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored snapshot times with the platforms each holds and their row
+    counts.
+    """
     return snapshots.list_snapshots(listing_history(spark, data_dir))
 
 
@@ -170,6 +213,9 @@ from listing_history group by snapshot_ts, platform.id
 
 
 def rows_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows stored per snapshot and platform plus a total row per snapshot, for
+    load monitoring.
+    """
     return snapshots.load_row_counts(listing_history(spark, data_dir))
 
 

@@ -92,7 +92,8 @@ RUN_STATES = ["loaded", "interrupted", "landed", "running"]
 
 def crawl_run_indicators(runs: DataFrame) -> DataFrame:
     """Per platform: distinct runs, runs seen in each state, mean duration
-    of finished runs in minutes, and the newest loaded and newest run."""
+    of finished runs in minutes (rounded to six decimals), and the newest
+    loaded and newest run."""
     per_run = runs.groupBy("platform", "run_ts").agg(
         *[F.max((F.col("state") == s).cast("int")).alias(f"_{s}") for s in RUN_STATES],
         F.avg(
@@ -103,7 +104,7 @@ def crawl_run_indicators(runs: DataFrame) -> DataFrame:
     return per_run.groupBy("platform").agg(
         F.count(F.lit(1)).cast("bigint").alias("runs"),
         *[F.sum(f"_{s}").cast("bigint").alias(f"{s}_runs") for s in RUN_STATES],
-        F.avg("_minutes").cast("double").alias("mean_minutes"),
+        F.round(F.avg("_minutes"), 6).cast("double").alias("mean_minutes"),
         F.max(F.when(F.col("_loaded") == 1, F.col("run_ts"))).alias("last_loaded_ts"),
         F.max("run_ts").alias("last_run_ts"),
     )

@@ -101,7 +101,7 @@ with r as (select platform, run_ts,
            from crawl_runs group by platform, run_ts)
 select platform, count(*)::bigint as runs, sum(l)::bigint as loaded_runs,
        sum(i)::bigint as interrupted_runs, sum(d)::bigint as landed_runs,
-       sum(g)::bigint as running_runs, avg(m)::double as mean_minutes,
+       sum(g)::bigint as running_runs, round(avg(m), 6)::double as mean_minutes,
        max(case when l = 1 then run_ts end) as last_loaded_ts, max(run_ts) as last_run_ts
 from r group by platform
 """

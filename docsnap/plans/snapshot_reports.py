@@ -227,28 +227,6 @@ union all
 select snapshot_ts, null, null, count(*)::bigint from listing_history group by snapshot_ts
 """
 
-REQUESTED_TIMES = ["2025-03-01 00:00:00", "2025-07-07 00:00:00", "2024-12-31 00:00:00", "latest"]
-
-
-def resolved_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve a fixed list of requested times (and 'latest') to stored
-    snapshots."""
-    requested = spark.createDataFrame([(t,) for t in REQUESTED_TIMES], "requested string")
-    return snapshots.resolve_snapshots(listing_history(spark, data_dir), requested)
-
-
-RESOLVED_SNAPSHOTS_SQL = """
-with r(requested) as (values ('2025-03-01 00:00:00'), ('2025-07-07 00:00:00'),
-                             ('2024-12-31 00:00:00'), ('latest')),
-t as (select distinct snapshot_ts from listing_history)
-select requested,
-       coalesce((select max(snapshot_ts) from t
-                 where requested <> 'latest' and snapshot_ts <= requested::timestamp),
-                (select max(snapshot_ts) from t)) as resolved_ts
-from r
-"""
-
-
 def dimension_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-snapshot slice for Dabadoc listings in Casablanca with status
     Actif (specialty left unfiltered)."""

@@ -100,3 +100,15 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     a = rows_of(changes.changes_all_before(history))
     b = rows_of(changes.changes_all_before(history.repartition(7, "city")))
     assert a == b
+
+
+def test_resolve_snapshots(spark):
+    from docsnap.operators import snapshots
+    history = scenario_history(spark)
+    requested = spark.createDataFrame(
+        [("2025-07-20 00:00:00",), ("2025-07-01 00:00:00",), ("2024-01-01 00:00:00",), ("latest",)],
+        "requested string",
+    )
+    got = {r.requested: r.resolved_ts for r in snapshots.resolve_snapshots(history, requested).collect()}
+    assert got == {"2025-07-20 00:00:00": T2, "2025-07-01 00:00:00": T1,
+                   "2024-01-01 00:00:00": T3, "latest": T3}

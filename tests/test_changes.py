@@ -112,3 +112,13 @@ def test_resolve_snapshots(spark):
     got = {r.requested: r.resolved_ts for r in snapshots.resolve_snapshots(history, requested).collect()}
     assert got == {"2025-07-20 00:00:00": T2, "2025-07-01 00:00:00": T1,
                    "2024-01-01 00:00:00": T3, "latest": T3}
+
+
+def test_report_needs_two_snapshots(spark, small_dir):
+    import pytest
+    from docsnap.operators import report
+    history = listing_history(spark, small_dir)
+    one = history.where(F.col("snapshot_ts") == history.select(F.max("snapshot_ts")).scalar())
+    with pytest.raises(Exception, match="at least two stored snapshots"):
+        report.kpi_long(one).collect()
+    assert report.kpi_long(history).count() > 0

@@ -22,8 +22,6 @@ causes no removals.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -403,10 +401,6 @@ def removed_history_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def fetch_by_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Engaged rows of the newest snapshot whose (lower-cased platform
     label, practitioner id) is in ``keys`` (columns platform, practitioner_id).

@@ -214,10 +214,6 @@ def unify_schema(staged: DataFrame, snapshot_ts: str) -> DataFrame:
     )
 
 
-def py_strip_col(c: str) -> Column:
-    return py_strip(F.col(c))
-
-
 def stop_token_names(staged: DataFrame) -> DataFrame:
     """Distinct full names without the stop tokens 'dr', 'docteur' and '.'."""
     return distinct_values(staged, "full_name").select(

@@ -20,6 +20,7 @@ from docsnap.session import checkpoint_root, scratch_folder
 from docsnap.sources import responses as rs
 from docsnap.sources import sinks
 from docsnap.sources.tables import crawl_runs, listing_history, responses, staged_rows
+from docsnap.streaming.batches import path_exists
 
 STAGED_SNAPSHOT_TS = "2026-01-05 12:00:00"
 ONCE_PER_RUN = ["Nabady"]
@@ -110,7 +111,23 @@ def responses_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and platform loads to redo ('replace', history holds part of
     them) or to do ('load'), from the crawl runs left interrupted or
-    landed."""
+    landed.  The loads are then redone into a copy of the affected history
+    partitions (see :func:`redo_loads`); the list returned is the state
+    before that."""
+    checkpoint_root(spark)
+    listed = pending_list(spark, data_dir).checkpoint()
+    work = scratch_folder(spark, "history")
+    runs = listed.select("run_ts").distinct()
+    affected = listing_history(spark, data_dir).join(
+        broadcast_if_small(runs.withColumnRenamed("run_ts", "snapshot_ts")), "snapshot_ts", "left_semi"
+    )
+    sinks.append_snapshot(affected, work)
+    redo_loads(spark, data_dir, work, listed).collect()
+    return listed
+
+
+def pending_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending loads with what history already holds of them."""
     runs = crawl_runs(spark, data_dir).where(F.col("state").isin("interrupted", "landed"))
     runs = runs.groupBy("run_ts", "platform").agg(
         F.max(F.struct("state", "scope")).alias("r")
@@ -138,3 +155,57 @@ select r.run_ts, r.platform, r.scope, r.state, coalesce(s.n, 0)::bigint as store
        case when coalesce(s.n, 0) > 0 then 'replace' else 'load' end as action
 from r left join s on s.snapshot_ts = r.run_ts and s.p = lower(r.platform)
 """
+
+
+def redo_loads(spark: SparkSession, data_dir: str, history_path: str, pending: DataFrame) -> DataFrame:
+    """Redo the pending (run, platform) loads into ``history_path``.
+
+    For each pending run the platforms listed for it are loaded afresh from
+    the run's landed responses; the run's stored rows of other platforms are
+    kept, and the snapshot partition is replaced as a whole.  Loads already
+    done are untouched, and a run whose responses were never landed is left
+    as it is.  The pending list is a control table (one row per run and
+    platform), so it is read to the driver; each run is then one Spark load.
+    Returns (run_ts, platform, reloaded_rows, done) per pending load."""
+    from docsnap.operators.broadcast import bounded_collect
+
+    todo = bounded_collect(pending.select("run_ts", "platform", "scope"), 100_000, "pending loads")
+    resp = responses(spark, data_dir)
+    landed = {
+        (r.run_ts, r.p)
+        for r in bounded_collect(
+            resp.select("run_ts", F.lower("platform").alias("p")).distinct(), 100_000, "landed runs"
+        )
+    }
+    by_run: dict = {}
+    for row in todo:
+        if (row.run_ts, row.platform.lower()) in landed:
+            by_run.setdefault(row.run_ts, []).append(row)
+    history = listing_history(spark, data_dir)
+    results = []
+    for run_ts, rows in sorted(by_run.items()):
+        platforms = sorted({r.platform.lower() for r in rows})
+        full = [r.platform.lower() for r in rows if r.scope == "full"]
+        run_resp = resp.where((F.col("run_ts") == F.lit(run_ts)) & F.lower("platform").isin(platforms))
+        checkpoint_root(spark)
+        raw = rs.directory_records(run_resp).withColumn(
+            "_keep_all", F.substring_index("sheet", "_raw_", 1).isin(full)
+        ).drop("run_ts").checkpoint()
+        fresh = build_snapshot(spark, data_dir, raw, history, F.lit(run_ts).cast("timestamp_ntz"))
+        if path_exists(spark, history_path):
+            kept = sinks.read_history(spark, history_path).where(
+                (F.col("snapshot_ts") == F.lit(run_ts)) & ~F.lower("platform.label").isin(platforms)
+            )
+            fresh = kept.unionByName(fresh)
+        fresh = fresh.checkpoint()
+        sinks.append_snapshot(fresh, history_path)
+        counts = {r.p: r.n for r in fresh.groupBy(F.lower("platform.label").alias("p")).count()
+                  .withColumnRenamed("count", "n").collect()}
+        results += [(run_ts, r.platform, counts.get(r.platform.lower(), 0), True) for r in rows]
+    for row in todo:
+        if row.run_ts not in by_run or row.platform not in {r.platform for r in by_run[row.run_ts]}:
+            results.append((row.run_ts, row.platform, 0, False))
+    return spark.createDataFrame(
+        results, "run_ts timestamp_ntz, platform string, reloaded_rows bigint, done boolean"
+    )
+

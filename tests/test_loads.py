@@ -58,3 +58,25 @@ def test_responses_load_stamps_the_run(spark, small_dir, tmp_path):
     newest_run = spark.read.parquet(f"{small_dir}/responses.parquet").agg(F.max("run_ts")).first()[0]
     assert {r.snapshot_ts for r in stored.select("snapshot_ts").distinct().collect()} == {newest_run}
     assert sinks.read_history(spark, str(tmp_path / "history")).count() == stored.count()
+
+
+def test_redo_loads_replaces_only_listed_platforms(spark, small_dir, tmp_path):
+    history = listing_history(spark, small_dir)
+    folder = str(tmp_path / "history")
+    pending = ld.pending_list(spark, small_dir)
+    runs = [r.run_ts for r in pending.select("run_ts").distinct().collect()]
+    sinks.append_snapshot(history.where(F.col("snapshot_ts").isin(runs)), folder)
+    before = {(r.snapshot_ts, r.p): r.n for r in sinks.read_history(spark, folder)
+              .groupBy("snapshot_ts", F.lower("platform.label").alias("p")).count()
+              .withColumnRenamed("count", "n").collect()}
+    result = ld.redo_loads(spark, small_dir, folder, pending).collect()
+    done = {(r.run_ts, r.platform.lower()) for r in result if r.done}
+    after = {(r.snapshot_ts, r.p): r.n for r in sinks.read_history(spark, folder)
+             .groupBy("snapshot_ts", F.lower("platform.label").alias("p")).count()
+             .withColumnRenamed("count", "n").collect()}
+    for key, n in before.items():
+        if key not in done:
+            assert after.get(key) == n
+    for r in result:
+        if r.done:
+            assert after.get((r.run_ts, r.platform.lower()), 0) == r.reloaded_rows

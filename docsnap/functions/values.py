@@ -83,3 +83,11 @@ def load_status(status_text: Column) -> Column:
 def sheet_platform(sheet: Column) -> Column:
     """Platform part of a staged sheet name (before '_raw_')."""
     return F.substring_index(sheet, "_raw_", 1)
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``) from a Python
+    datetime, independent of the driver's and the session's time zones."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

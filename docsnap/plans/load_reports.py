@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsnap.functions import rules
+from docsnap.functions.values import ntz_literal
 from docsnap.operators import cleaning, dimensions, directory
 from docsnap.operators.broadcast import broadcast_if_small
 from docsnap.session import checkpoint_root, scratch_folder
@@ -186,15 +187,15 @@ def redo_loads(spark: SparkSession, data_dir: str, history_path: str, pending: D
     for run_ts, rows in sorted(by_run.items()):
         platforms = sorted({r.platform.lower() for r in rows})
         full = [r.platform.lower() for r in rows if r.scope == "full"]
-        run_resp = resp.where((F.col("run_ts") == F.lit(run_ts)) & F.lower("platform").isin(platforms))
+        run_resp = resp.where((F.col("run_ts") == ntz_literal(run_ts)) & F.lower("platform").isin(platforms))
         checkpoint_root(spark)
         raw = rs.directory_records(run_resp).withColumn(
             "_keep_all", F.substring_index("sheet", "_raw_", 1).isin(full)
         ).drop("run_ts").checkpoint()
-        fresh = build_snapshot(spark, data_dir, raw, history, F.lit(run_ts).cast("timestamp_ntz"))
+        fresh = build_snapshot(spark, data_dir, raw, history, ntz_literal(run_ts))
         if path_exists(spark, history_path):
             kept = sinks.read_history(spark, history_path).where(
-                (F.col("snapshot_ts") == F.lit(run_ts)) & ~F.lower("platform.label").isin(platforms)
+                (F.col("snapshot_ts") == ntz_literal(run_ts)) & ~F.lower("platform.label").isin(platforms)
             )
             fresh = kept.unionByName(fresh)
         fresh = fresh.checkpoint()

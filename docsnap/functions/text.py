@@ -16,19 +16,24 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of letters, or runs of anything else.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# Python's "cased" characters (upper, lower and title case letters, with
+# the Other_Uppercase and Other_Lowercase marks); runs of them, or of
+# anything else.
+_CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
+_CASED_RUNS = rf"([{_CASED}]+|[^{_CASED}]+)"
 
 
 def py_title(c: Column) -> Column:
-    """Title case as Python's ``str.title``: the first letter of every run of
-    letters upper-cased, the rest of the run lower-cased ('jean-pierre
-    d'urgence' -> 'Jean-Pierre D'Urgence')."""
-    runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
+    """Title case as Python's ``str.title``: the first character of every
+    run of cased characters upper-cased, the rest of the run lower-cased
+    ('jean-pierre d'urgence' -> 'Jean-Pierre D'Urgence').  Uncased
+    characters - digits, punctuation, and letters without case such as
+    Arabic - end a run."""
+    runs = F.regexp_extract_all(c, F.lit(_CASED_RUNS), 1)
     titled = F.transform(
         runs,
         lambda r: F.when(
-            r.rlike(r"^\p{L}"),
+            r.rlike(rf"^[{_CASED}]"),
             F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )

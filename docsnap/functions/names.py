@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsnap.functions.rules import NameWords
-from docsnap.functions.text import collapse_ws, py_strip, py_title, quote_regex
+from docsnap.functions.text import WS, collapse_ws, py_strip, py_title, quote_regex
 
 # Noise words that are removed only when they follow another word
 # ('Centre Dental' loses 'Dental', 'Dental Atlas' keeps it).
@@ -34,7 +34,7 @@ def _word(word: str) -> str:
 def civility(full_name: Column, civilities: list[str]) -> Column:
     """First white-space-separated token of the trimmed name when it is one
     of ``civilities`` (case-sensitive), else ''."""
-    first = F.get(F.split(py_strip(full_name), r"(?U)\s+"), 0)
+    first = F.get(F.split(py_strip(full_name), rf"(?U){WS}+"), 0)
     return F.when(first.isin(civilities), first).otherwise(F.lit(""))
 
 
@@ -176,7 +176,7 @@ def with_split_name(df: DataFrame, src: str, first_out: str, last_out: str, word
         "_sn_null", s.isNull() | (s == "") | F.lower(s).isin("nan", "none")
     ).withColumn(
         "_sn_toks",
-        F.filter(F.split(py_title(F.regexp_replace(s, r"\.", "")), r"(?U)\s+"), lambda x: x != ""),
+        F.filter(F.split(py_title(F.regexp_replace(s, r"\.", "")), rf"(?U){WS}+"), lambda x: x != ""),
     )
     toks = F.col("_sn_toks")
     n = F.size(toks)
@@ -207,7 +207,7 @@ def tidy_name(value: Column) -> Column:
     """Title case, hyphens to spaces, and adjacent repeated words collapsed
     ('jean-pierre exemple exemple' -> 'Jean Pierre Exemple')."""
     words = F.filter(
-        F.split(F.regexp_replace(py_strip(py_title(value)), "-", " "), r"(?U)\s+"),
+        F.split(F.regexp_replace(py_strip(py_title(value)), "-", " "), rf"(?U){WS}+"),
         lambda x: x != "",
     )
     kept = F.filter(words, lambda x, i: (i == 0) | (x != F.get(words, i - 1)))
@@ -218,6 +218,6 @@ def tidy_name(value: Column) -> Column:
 def drop_stop_tokens(value: Column, tokens: tuple[str, ...] = STOP_TOKENS) -> Column:
     """Remove the whole white-space-separated tokens 'dr', 'docteur' and '.'
     (ignoring case) and join the rest with single spaces."""
-    words = F.split(py_strip(value), r"(?U)\s+")
+    words = F.split(py_strip(value), rf"(?U){WS}+")
     kept = F.filter(words, lambda w: (w != "") & ~F.lower(w).isin(list(tokens)))
     return F.array_join(kept, " ")

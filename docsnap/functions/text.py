@@ -40,14 +40,19 @@ def py_title(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(titled, ""))
 
 
+# Python's white space (``str.isspace``): Unicode white space plus the
+# ASCII information separators U+001C..U+001F.
+WS = r"[\s\x{1C}-\x{1F}]"
+
+
 def py_strip(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``str.strip``)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space as ``str.strip`` does."""
+    return F.regexp_replace(c, rf"(?U)^{WS}+|{WS}+$", "")
 
 
 def collapse_ws(c: Column) -> Column:
-    """Collapse runs of Unicode white space to one space and strip the ends."""
-    return py_strip(F.regexp_replace(c, r"(?U)\s+", " "))
+    """Collapse runs of white space to one space and strip the ends."""
+    return py_strip(F.regexp_replace(c, rf"(?U){WS}+", " "))
 
 
 def py_capitalize(c: Column) -> Column:

@@ -38,7 +38,7 @@ def test_breakdowns_sum_to_total(spark):
 ALPHABET = (
     "abcxyzABCXYZéèêëÉÈàâäçÇîïôöùûüÿœŒæÆñÑłŁđĐšŠžŽ"
     "مرحباعلكيو"
-    "0123456789 -'.,/()\t\n  "
+    "0123456789 -'.,/()\t\n\u00a0\u2009\x1c\x1f\x85"
 )
 
 

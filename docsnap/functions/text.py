@@ -23,6 +23,27 @@ _CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
 _CASED_RUNS = rf"([{_CASED}]+|[^{_CASED}]+)"
 
 
+@lru_cache(maxsize=1)
+def _titlecase_exceptions() -> dict[str, str]:
+    """Characters whose Python title case differs from their upper case
+    (the sharp s, digraphs, ligatures, Georgian letters...), generated from
+    the running Python's Unicode tables."""
+    out = {}
+    for cp in range(0x10000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        if ch.title() != ch.upper():
+            out[ch] = ch.title()
+    return out
+
+
+def _title_first(ch: Column) -> Column:
+    exceptions = _titlecase_exceptions()
+    mapping = F.create_map(*[F.lit(x) for kv in exceptions.items() for x in kv])
+    return F.coalesce(F.try_element_at(mapping, ch), F.upper(ch))
+
+
 def py_title(c: Column) -> Column:
     """Title case as Python's ``str.title``: the first character of every
     run of cased characters upper-cased, the rest of the run lower-cased
@@ -34,7 +55,7 @@ def py_title(c: Column) -> Column:
         runs,
         lambda r: F.when(
             r.rlike(rf"^[{_CASED}]"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(_title_first(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
     return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(titled, ""))

@@ -32,11 +32,10 @@ def test_breakdowns_sum_to_total(spark):
         assert per_status <= total
 
 
-# Letters with and without accents, Arabic, digits, punctuation and several
-# kinds of white space; titlecase digraphs and the sharp s are left out
-# (their Python title case differs, see the notes of py_title).
+# Letters with and without accents, the sharp s, digraphs and ligatures,
+# Arabic, digits, punctuation and several kinds of white space.
 ALPHABET = (
-    "abcxyzABCXYZéèêëÉÈàâäçÇîïôöùûüÿœŒæÆñÑłŁđĐšŠžŽ"
+    "abcxyzABCXYZéèêëÉÈàâäçÇîïôöùûüÿœŒæÆñÑłŁđĐšŠžŽßǄǅǆǉﬁﬂ"
     "مرحباعلكيو"
     "0123456789 -'.,/()\t\n\u00a0\u2009\x1c\x1f\x85"
 )

@@ -72,8 +72,13 @@ def _candidates(responses: DataFrame, platform: str, kinds: list[str]) -> DataFr
     ).where(usable_flag(responses))
 
 
-def keep_counted(parsed: DataFrame, responses: DataFrame) -> DataFrame:
-    """Drop records parsed from responses that do not count."""
+def keep_counted(parsed: DataFrame, responses: DataFrame, assume_counted: bool = False) -> DataFrame:
+    """Drop records parsed from responses that do not count.  With
+    ``assume_counted`` the input is already one counted copy per (run, url)
+    - the bronze table the ingestion stream keeps - and nothing is dropped,
+    which saves a second read of the bodies."""
+    if assume_counted:
+        return parsed
     return parsed.join(counted_ids(responses), "response_id", "left_semi")
 
 
@@ -85,13 +90,13 @@ def _s(v: Column, path: str) -> Column:
 # ---------------------------------------------------------------- Nabady
 
 
-def nabady_records(responses: DataFrame) -> DataFrame:
+def nabady_records(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """Practitioner objects of counted Nabady listing pages with their array
     position; bodies that are not JSON give no rows."""
     pages = _candidates(responses, "Nabady", ["listing"]).select(
         "response_id", "run_ts", "page_no", F.try_parse_json("body").alias("v")
     )
-    pages = keep_counted(pages.where(F.col("v").isNotNull()), responses)
+    pages = keep_counted(pages.where(F.col("v").isNotNull()), responses, assume_counted)
     items = pages.select(
         "response_id", "run_ts", "page_no",
         F.posexplode(F.try_variant_get("v", "$.data", "array<variant>")).alias("i", "e"),
@@ -109,12 +114,12 @@ def _offset_time(text: Column) -> Column:
     return F.when(text.rlike(pattern), wall.try_cast("timestamp_ntz"))
 
 
-def flatten_nabady(responses: DataFrame) -> DataFrame:
+def flatten_nabady(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """One typed record per Nabady practitioner, with the status derived
     from the last login: never logged in (JSON null) is Fictif, a login
     within the 45 days before the run is Actif, an older one Passif, and an
     absent or unreadable login gives no status."""
-    recs = nabady_records(responses)
+    recs = nabady_records(responses, assume_counted)
     p = F.col("p")
     lastcnx = F.try_variant_get(p, "$.lastcnx", "variant")
     is_null = lastcnx.isNotNull() & F.is_variant_null(lastcnx)
@@ -155,10 +160,10 @@ def flatten_nabady(responses: DataFrame) -> DataFrame:
     )
 
 
-def nabady_field_types(responses: DataFrame) -> DataFrame:
+def nabady_field_types(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """Runtime JSON type of every top-level field of Nabady practitioner
     objects, counted."""
-    recs = nabady_records(responses).select("p")
+    recs = nabady_records(responses, assume_counted).select("p")
     fields = recs.select(
         F.explode(F.try_variant_get("p", "$", "map<string,variant>")).alias("key", "value")
     )
@@ -196,13 +201,13 @@ def dedup_first_seen(nabady: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- Docdialy
 
 
-def flatten_docdialy(responses: DataFrame) -> DataFrame:
+def flatten_docdialy(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """One record per practitioner of counted Docdialy listing pages; the
     membership flag gives Actif, anything else Fictif."""
     pages = _candidates(responses, "Docdialy", ["listing"]).select(
         "response_id", "run_ts", "page_no", F.try_parse_json("body").alias("v")
     )
-    pages = keep_counted(pages.where(F.col("v").isNotNull()), responses)
+    pages = keep_counted(pages.where(F.col("v").isNotNull()), responses, assume_counted)
     items = pages.select(
         "response_id", "run_ts", "page_no",
         F.posexplode(F.try_variant_get("v", "$.data.data", "array<variant>")).alias("i", "d"),
@@ -241,7 +246,7 @@ def _labels(v: Column, path: str, field: str) -> Column:
     return F.filter(texts, lambda s: s.isNotNull() & (py_strip(s) != ""))
 
 
-def docdialy_details(responses: DataFrame) -> DataFrame:
+def docdialy_details(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """One row per (run, practitioner) with any counted detail payload:
     certifications, languages, care acts, presentation and gender.  Each
     kind is read from its own payload; a missing or unreadable one gives an
@@ -249,7 +254,7 @@ def docdialy_details(responses: DataFrame) -> DataFrame:
     payloads = _candidates(responses, "Docdialy", DETAIL_KINDS).where(
         F.col("entity_id").isNotNull()
     ).select("response_id", "run_ts", "entity_id", "kind", F.try_parse_json("body").alias("v"))
-    payloads = keep_counted(payloads, responses)
+    payloads = keep_counted(payloads, responses, assume_counted)
     v = F.col("v")
     gender = F.lower(py_strip(F.try_variant_get(v, "$.data.gender", "string")))
     values = payloads.select(
@@ -325,32 +330,32 @@ DABADOC_PROFILE_SCHEMA = (
 )
 
 
-def med_cards(responses: DataFrame) -> DataFrame:
+def med_cards(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     parsed = html_pages.extract_html(
         _candidates(responses, "Med", ["listing"]), "med_cards", MED_CARD_SCHEMA
     )
-    return keep_counted(parsed, responses)
+    return keep_counted(parsed, responses, assume_counted)
 
 
-def med_profiles(responses: DataFrame) -> DataFrame:
+def med_profiles(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     parsed = html_pages.extract_html(
         _candidates(responses, "Med", ["profile"]), "med_profile", MED_PROFILE_SCHEMA
     )
-    return keep_counted(parsed, responses)
+    return keep_counted(parsed, responses, assume_counted)
 
 
-def dabadoc_cards(responses: DataFrame) -> DataFrame:
+def dabadoc_cards(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     parsed = html_pages.extract_html(
         _candidates(responses, "Dabadoc", ["listing"]), "dabadoc_cards", DABADOC_CARD_SCHEMA
     )
-    return keep_counted(parsed, responses)
+    return keep_counted(parsed, responses, assume_counted)
 
 
-def dabadoc_profiles(responses: DataFrame) -> DataFrame:
+def dabadoc_profiles(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     parsed = html_pages.extract_html(
         _candidates(responses, "Dabadoc", ["profile"]), "dabadoc_profile", DABADOC_PROFILE_SCHEMA
     )
-    return keep_counted(parsed, responses)
+    return keep_counted(parsed, responses, assume_counted)
 
 
 def empty_listing_pages(responses: DataFrame, platform: str, cards: DataFrame) -> DataFrame:
@@ -441,15 +446,15 @@ def _text_list(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.array().cast("array<string>")).otherwise(F.split(c, ", "))
 
 
-def directory_records(responses: DataFrame) -> DataFrame:
+def directory_records(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """Raw directory records of every platform extracted from counted
     responses, with profile and detail pages attached."""
-    med_p = med_profiles(responses).select(
+    med_p = med_profiles(responses, assume_counted).select(
         "run_ts", F.col("url").alias("profile_url"), F.col("phones").alias("_phones"),
         F.col("whatsapp").alias("_whatsapp"), F.col("languages").alias("_languages"),
     )
     med = left_join_matchable(
-        med_cards(responses), med_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
+        med_cards(responses, assume_counted), med_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
     )
     med_raw = _raw(
         med, "Med", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
@@ -458,13 +463,13 @@ def directory_records(responses: DataFrame) -> DataFrame:
         languages=_text_list(F.col("_languages")),
         care_acts=_text_list(F.col("care_acts")), profile_url=F.col("profile_url"),
     )
-    dab_p = dabadoc_profiles(responses).select(
+    dab_p = dabadoc_profiles(responses, assume_counted).select(
         "run_ts", F.col("url").alias("profile_url"), F.col("phone").alias("_phone"),
         F.col("address").alias("_address"), F.col("languages").alias("_languages"),
         F.col("care_acts").alias("_acts"), F.col("diplomas").alias("_diplomas"),
     )
     dab = left_join_matchable(
-        dabadoc_cards(responses), dab_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
+        dabadoc_cards(responses, assume_counted), dab_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
     )
     dab = dab.withColumn("_cap", split_caption(F.col("caption")))
     dab_raw = _raw(
@@ -473,7 +478,7 @@ def directory_records(responses: DataFrame) -> DataFrame:
         address=F.col("_address"), phone_text=F.col("_phone"), languages=_text_list(F.col("_languages")),
         care_acts=F.col("_acts"), diplomas=F.col("_diplomas"), profile_url=F.col("profile_url"),
     )
-    nab = flatten_nabady(responses)
+    nab = flatten_nabady(responses, assume_counted)
     nab_raw = _raw(
         nab, "Nabady", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
         civility=F.col("civility"), first_name=F.col("first_name"), last_name=F.col("last_name"),
@@ -482,8 +487,8 @@ def directory_records(responses: DataFrame) -> DataFrame:
         landline_text=F.col("landline"), email=F.col("email"), languages=F.col("languages"),
         last_login_text=F.date_format("last_login", "yyyy-MM-dd HH:mm:ss"),
     )
-    doc = flatten_docdialy(responses)
-    details = docdialy_details(responses).withColumnRenamed("entity_id", "practitioner_id")
+    doc = flatten_docdialy(responses, assume_counted)
+    details = docdialy_details(responses, assume_counted).withColumnRenamed("entity_id", "practitioner_id")
     doc = left_join_matchable(
         doc, details.withColumnRenamed("languages", "_languages"), ["run_ts", "practitioner_id"],
         F.col("practitioner_id") != "",

@@ -122,6 +122,7 @@ JOBS = {
     "drop_stop_tokens": cleaning_reports.stop_token_names,
     "crawl_run_indicators": analytics_reports.crawl_run_indicators,
     "persons_by_platform_count": analytics_reports.persons_by_platform_count,
+    "phone_quality_report": analytics_reports.phone_quality_report,
 }
 
 

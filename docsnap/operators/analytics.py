@@ -108,3 +108,17 @@ def crawl_run_indicators(runs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_loaded") == 1, F.col("run_ts"))).alias("last_loaded_ts"),
         F.max("run_ts").alias("last_run_ts"),
     )
+
+
+def phone_quality(history: DataFrame) -> DataFrame:
+    """Per snapshot and platform: listings whose stored phone holds no
+    number, one number, or several (', '-separated), and the share with
+    none - a watch on crawl damage."""
+    parts = F.filter(F.split(F.coalesce(F.col("phone"), F.lit("")), ", "), lambda p: F.trim(p) != "")
+    numbers = F.size(parts)
+    return history.groupBy("snapshot_ts", F.col("platform.id").alias("platform_id")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("listings"),
+        F.count_if(numbers == 0).cast("bigint").alias("no_phone"),
+        F.count_if(numbers == 1).cast("bigint").alias("one_phone"),
+        F.count_if(numbers > 1).cast("bigint").alias("several_phones"),
+    ).withColumn("share_no_phone", F.round(F.col("no_phone") / F.col("listings"), 6).cast("double"))

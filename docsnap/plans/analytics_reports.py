@@ -110,3 +110,22 @@ from r group by platform
 def persons_by_platform_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presumed persons of the latest snapshot by number of platforms."""
     return linking.persons_by_platform_count(linking.link_by_contact(listing_history(spark, data_dir)))
+
+
+def phone_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per snapshot and platform whose phone holds no, one or
+    several numbers, with the share without any."""
+    return analytics.phone_quality(listing_history(spark, data_dir))
+
+
+PHONE_QUALITY_REPORT_SQL = """
+with p as (select snapshot_ts, platform.id as platform_id,
+                  len(list_filter(string_split(coalesce(phone, ''), ', '), lambda x: trim(x) <> '')) as k
+           from listing_history)
+select snapshot_ts, platform_id, count(*)::bigint as listings,
+       count(*) filter (where k = 0)::bigint as no_phone,
+       count(*) filter (where k = 1)::bigint as one_phone,
+       count(*) filter (where k > 1)::bigint as several_phones,
+       round(count(*) filter (where k = 0) / count(*), 6)::double as share_no_phone
+from p group by all
+"""

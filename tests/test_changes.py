@@ -31,6 +31,7 @@ SCENARIOS = {
 }
 
 
+# The listing below (name, phone, ids) is made up for the test.
 def _row(key, status, ts, platform=("plt_med", "Med"), city=("vil_fes", "Fes")):
     return (key, STATUS[status], "Sara", "Exemple", ("sex_0", "non renseigné"), ("spe_1", "Cardiologie"),
             city, None, "+212600000001", "", "", "", None, None, ts, platform)

@@ -58,6 +58,7 @@ def test_place_and_phone_rules_match_python(spark, folder, city_rules, specialty
         assert r.phone == P.single_phone(r.phone_text), r.phone_text
 
 
+# Names and phone numbers below are made up for the test.
 NAME_CASES = [
     # full name, civility, first name, last name (of the cleaned name)
     ("Dr Ahmed Exemple", "Dr", "Ahmed", "Exemple"),
@@ -181,6 +182,7 @@ def test_documented_hashed_ids(spark):
 
 
 def test_registry_id_is_reused(spark):
+    # A made-up stored listing whose city carries an old id.
     from docsnap.schemas import LISTING
     import datetime as dt
     row = ("1", ("sta_x", "Actif"), "A", "B", ("sex_x", ""), ("spe_x", "X"), ("legacy_7", "Fes"), None,

@@ -287,3 +287,52 @@ select full_name,
                                    lambda w: w <> '' and lower(w) not in ('dr', 'docteur', '.')), ' ') as name
 from (select distinct full_name from staged_rows where full_name is not null) t
 """
+
+
+_ISO_SQL = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?$"
+
+
+def _iso_sql(expr: str) -> str:
+    date = f"regexp_extract({expr}, '{_ISO_SQL}', 1)"
+    time = f"regexp_extract({expr}, '{_ISO_SQL}', 2)"
+    return (f"case when regexp_matches({expr}, '{_ISO_SQL}') then try_cast({date} || ' ' || "
+            f"case when {time} = '' then '00:00:00' else {time} end as timestamp) end")
+
+
+PARSED_TIMESTAMPS_SQL = f"""
+select "column", value, {_iso_sql("value")} as ts
+from (select distinct c as "column", v as value from (
+        select 'birth_date_text' as c, birth_date_text as v from staged_rows
+        union all select 'last_login_text', last_login_text from staged_rows) t
+      where v is not null) d
+"""
+
+NORMALIZED_SINGLE_PHONES_SQL = """
+with v as (select distinct phone_text from staged_rows
+           where starts_with(sheet, 'docdialy') and phone_text is not null),
+a as (select phone_text,
+             regexp_replace(regexp_replace(regexp_replace(phone_text, '^\\s+|\\s+$', '', 'g'),
+                                           '\\.0$', ''), '[\\x{202C} \\-]', '', 'g') as t
+      from v),
+b as (select phone_text,
+             case when starts_with(t, '212') then '+' || t
+                  when starts_with(t, '0') then '+212' || substr(t, 2)
+                  when length(t) = 9 and regexp_matches(t, '^[567]') then '+212' || t
+                  else t end as p
+      from a)
+select phone_text, case when p in ('+212', '') then '' else p end as phone from b
+"""
+
+UNIFIED_STAGED_ROWS_SQL = f"""
+select coalesce(practitioner_id, '') as practitioner_id, coalesce(status_text, '') as status,
+       coalesce(first_name, '') as first_name, coalesce(last_name, '') as last_name,
+       coalesce(gender_text, '') as gender, coalesce(specialty_text, '') as specialty,
+       coalesce(city_text, '') as city, {_iso_sql("birth_date_text")} as birth_date,
+       coalesce(phone_text, '') as phone, coalesce(whatsapp_text, '') as whatsapp,
+       coalesce(landline_text, '') as landline, coalesce(email, '') as email,
+       case when split_part(sheet, '_raw_', 1) = 'nabady' then 45 end::int as activity_window_days,
+       {_iso_sql("last_login_text")} as last_login,
+       timestamp '2026-01-05 12:00:00' as snapshot_ts,
+       upper(left(split_part(sheet, '_raw_', 1), 1)) || substr(split_part(sheet, '_raw_', 1), 2) as platform
+from staged_rows
+"""

@@ -3,8 +3,10 @@
 Built on the standard library's ``html.parser`` (which keeps script and
 style content as text).  Elements left open end at the end of the input,
 an end tag closes the nearest open element of its name, a block start tag
-closes an open paragraph, and void elements never take children - the parts
-of HTML5 tree construction that the directory pages rely on.  Selectors are
+closes an open paragraph, a new list item closes the previous one, void
+elements never take children and a self-closing slash on other elements is
+ignored - the parts of HTML5 tree construction the directory pages rely
+on.  Selectors are
 plain functions: by tag, by class token, by exact class attribute, by id.
 """
 
@@ -115,6 +117,11 @@ class _Builder(HTMLParser):
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        # HTML5 ignores the self-closing slash on non-void elements: '<div/>'
+        # opens a div like '<div>'.
+        if tag not in VOID:
+            self.handle_starttag(tag, attrs)
+            return
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(node)
 

@@ -189,3 +189,16 @@ def test_generic_pages_never_fail(spark, small_dir):
         html = row.html or ""
         for name, (func, _) in html_pages.PAGE_PARSERS.items():
             func(html)
+
+
+def test_tree_follows_html5_on_broken_markup():
+    from docsnap.sources import html_tree as ht
+    root = ht.parse('<div class="a"/><span>x</span><p>one<div>two</div><ul><li>a<li>b</ul>'
+                    "<script>if (a < b) { '<div class=a>' }</script><img src=x><b>open")
+    a = root.find(ht.has_class("a"))
+    assert [c.tag for c in a.children if isinstance(c, ht.Node)][:2] == ["span", "p"]
+    p = root.find(ht.tag_is("p"))
+    assert p.text() == "one"
+    assert [li.text() for li in root.find_all(ht.tag_is("li"))] == ["a", "b"]
+    assert len(root.find_all(ht.has_class("a"))) == 1
+    assert root.find(ht.tag_is("b")).text() == "open"

@@ -127,6 +127,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="docsnap")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -42,6 +42,7 @@ class CityRules:
 
 
 def name_words_from(df: DataFrame) -> NameWords:
+    """Word lists from a name_words table, in priority order."""
     rows = bounded_collect(
         df.select("word_kind", "word", "priority").distinct(), MAX_RULES, "name_words"
     )
@@ -52,6 +53,7 @@ def name_words_from(df: DataFrame) -> NameWords:
 
 
 def city_rules_from(df: DataFrame) -> CityRules:
+    """City rules from a city_rules table, in priority order."""
     rows = bounded_collect(
         df.select("rule_kind", "priority", "pattern", "value").distinct(), MAX_RULES, "city_rules"
     )
@@ -62,6 +64,9 @@ def city_rules_from(df: DataFrame) -> CityRules:
 
 
 def specialty_rules_from(df: DataFrame) -> list[tuple[str, str]]:
+    """(keyword, category) pairs from a specialty_rules table, in priority
+    order.
+    """
     rows = bounded_collect(
         df.select("priority", "keyword", "category").distinct(), MAX_RULES, "specialty_rules"
     )
@@ -69,12 +74,15 @@ def specialty_rules_from(df: DataFrame) -> list[tuple[str, str]]:
 
 
 def load_name_words(spark: SparkSession, data_dir: str) -> NameWords:
+    """Word lists of ``data_dir``."""
     return name_words_from(tables.name_words(spark, data_dir))
 
 
 def load_city_rules(spark: SparkSession, data_dir: str) -> CityRules:
+    """City rules of ``data_dir``."""
     return city_rules_from(tables.city_rules(spark, data_dir))
 
 
 def load_specialty_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+    """Specialty rules of ``data_dir``."""
     return specialty_rules_from(tables.specialty_rules(spark, data_dir))

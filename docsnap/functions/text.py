@@ -141,6 +141,7 @@ def quote_regex(word: str) -> str:
 
 
 def is_blank(c: Column) -> Column:
+    """Null, or only white space."""
     return c.isNull() | (py_strip(c) == "")
 
 

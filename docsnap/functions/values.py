@@ -46,6 +46,9 @@ def parse_iso_timestamp(text: Column) -> Column:
 
 
 def languages_text(languages: Column) -> Column:
+    """A language list joined by ', ' with the Arabic word for Arabic shown as
+    'Arabe'.
+    """
     return F.replace(F.array_join(languages, ", "), F.lit(ARABIC_WORD), F.lit("Arabe"))
 
 

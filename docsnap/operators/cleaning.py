@@ -17,6 +17,7 @@ from docsnap.operators.broadcast import spread_for_cpu
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct non-null values of ``column``."""
     return df.where(F.col(column).isNotNull()).select(column).distinct()
 
 
@@ -33,26 +34,31 @@ def per_column_values(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def civilities(staged: DataFrame, words: NameWords) -> DataFrame:
+    """Distinct full names with their civility title."""
     return distinct_values(staged, "full_name").select(
         "full_name", names.civility(F.col("full_name"), words.get("civility")).alias("civility")
     )
 
 
 def clean_names(staged: DataFrame, words: NameWords) -> DataFrame:
+    """Distinct full names with the person's name isolated."""
     return names.with_clean_name(spread_for_cpu(distinct_values(staged, "full_name")), "full_name", "clean_name", words)
 
 
 def entity_types(staged: DataFrame, words: NameWords) -> DataFrame:
+    """Distinct full names labelled practitioner, establishment or unknown."""
     return names.with_entity_type(spread_for_cpu(distinct_values(staged, "full_name")), "full_name", "entity_type", words)
 
 
 def split_names(staged: DataFrame, words: NameWords) -> DataFrame:
+    """Distinct full names split into first and last name."""
     return names.with_split_name(
         distinct_values(staged, "full_name"), "full_name", "first_name", "last_name", words
     )
 
 
 def tidy_names(staged: DataFrame) -> DataFrame:
+    """Distinct first and last names tidied."""
     parts = staged.select(F.explode(F.array("first_name", "last_name")).alias("value"))
     return distinct_values(parts, "value").select(
         "value", names.tidy_name(F.col("value")).alias("tidy")
@@ -60,6 +66,7 @@ def tidy_names(staged: DataFrame) -> DataFrame:
 
 
 def scrub_null_tokens(staged: DataFrame, words: NameWords) -> DataFrame:
+    """Distinct id, status, civility and email values with null tokens blanked."""
     pairs = per_column_values(staged, ["practitioner_id", "status_text", "civility", "email"])
     return pairs.select(
         "column", "value",
@@ -68,6 +75,7 @@ def scrub_null_tokens(staged: DataFrame, words: NameWords) -> DataFrame:
 
 
 def strip_characters(staged: DataFrame) -> DataFrame:
+    """Distinct full names and ids without Arabic script and angle brackets."""
     pairs = per_column_values(staged, ["full_name", "practitioner_id"])
     return pairs.select(
         "column", "value",
@@ -78,12 +86,14 @@ def strip_characters(staged: DataFrame) -> DataFrame:
 
 
 def trailing_ids(staged: DataFrame) -> DataFrame:
+    """Distinct profile URLs with the id from their last dash token."""
     return distinct_values(staged, "profile_url").select(
         "profile_url", values.trailing_id(F.col("profile_url")).alias("trailing_id")
     )
 
 
 def recode_status(staged: DataFrame) -> DataFrame:
+    """Every staged row with its recoded status."""
     return staged.select(
         "sheet", "page_no", "pos", "practitioner_id", "status_text",
         values.recoded_status(F.col("sheet"), F.col("status_text")).alias("status"),
@@ -91,30 +101,35 @@ def recode_status(staged: DataFrame) -> DataFrame:
 
 
 def detect_cities(staged: DataFrame, rules: CityRules) -> DataFrame:
+    """Distinct addresses with the first listed city they contain."""
     return distinct_values(staged, "address").select(
         "address", places.detect_city(F.col("address"), rules).alias("city")
     )
 
 
 def classify_specialties(staged: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """Distinct specialty texts with their category."""
     return distinct_values(staged, "specialty_text").select(
         "specialty_text", places.classify_specialty(F.col("specialty_text"), rules).alias("category")
     )
 
 
 def dial_prefixes(staged: DataFrame, rules: CityRules) -> DataFrame:
+    """Distinct city texts with their dialling prefix."""
     return staged.select("city_text").distinct().select(
         "city_text", places.dial_prefix(F.col("city_text"), rules).alias("prefix")
     )
 
 
 def normalize_cities(staged: DataFrame, rules: CityRules) -> DataFrame:
+    """Distinct city texts normalised."""
     return distinct_values(staged, "city_text").select(
         "city_text", places.normalize_city(F.col("city_text"), rules).alias("city")
     )
 
 
 def normalize_phones(staged: DataFrame, rules: CityRules) -> DataFrame:
+    """Distinct (phone, city) pairs with every number prefixed."""
     pairs = staged.where(F.col("phone_text").isNotNull()).select("phone_text", "city_text").distinct()
     return pairs.select(
         "phone_text", "city_text",
@@ -123,6 +138,7 @@ def normalize_phones(staged: DataFrame, rules: CityRules) -> DataFrame:
 
 
 def normalize_single_phones(staged: DataFrame) -> DataFrame:
+    """Distinct Docdialy phone cells repaired as one number."""
     docdialy = staged.where(F.col("sheet").startswith("docdialy"))
     return distinct_values(docdialy, "phone_text").select(
         "phone_text", places.normalize_single_phone(F.col("phone_text")).alias("phone")
@@ -130,12 +146,14 @@ def normalize_single_phones(staged: DataFrame) -> DataFrame:
 
 
 def normalize_languages(staged: DataFrame) -> DataFrame:
+    """Distinct language lists rendered as text."""
     return distinct_values(staged, "languages").select(
         "languages", values.languages_text(F.col("languages")).alias("text")
     )
 
 
 def normalize_genders(staged: DataFrame) -> DataFrame:
+    """Distinct (platform, gender text) pairs normalised."""
     pairs = staged.where(F.col("gender_text").isNotNull()).select(
         values.sheet_platform(F.col("sheet")).alias("platform"), "gender_text"
     ).distinct()
@@ -146,6 +164,7 @@ def normalize_genders(staged: DataFrame) -> DataFrame:
 
 
 def parse_timestamps(staged: DataFrame) -> DataFrame:
+    """Distinct date texts of two columns parsed to wall-clock timestamps."""
     pairs = per_column_values(staged, ["birth_date_text", "last_login_text"])
     return pairs.select("column", "value", values.parse_iso_timestamp(F.col("value")).alias("ts"))
 

@@ -30,6 +30,7 @@ def _ranked(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def total(snapshot: DataFrame) -> DataFrame:
+    """Row count of the snapshot."""
     return snapshot.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 

@@ -37,6 +37,7 @@ def previous_ts(history: DataFrame) -> Column:
 
 def is_engaged(status: Column | None = None,
                labels: list[str] = ENGAGED_LABELS) -> Column:
+    """Whether the status label is one of ``labels``."""
     status = F.col("status.label") if status is None else status
     return status.isin(labels)
 

@@ -35,6 +35,9 @@ def labelled_texts(staged: DataFrame, rules: list[tuple[str, str]]) -> DataFrame
 
 
 def build_pipeline(num_features: int = 1 << 14, smoothing: float = 0.5) -> Pipeline:
+    """Label indexer, character trigrams, hashing and naive Bayes as one
+    pipeline.
+    """
     return Pipeline(
         stages=[
             StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
@@ -52,6 +55,7 @@ def _with_padding(df: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
+    """Fit the pipeline on the texts that carry a category."""
     examples = _with_padding(labelled.where(F.col("category").isNotNull()))
     return build_pipeline().fit(examples)
 

@@ -36,6 +36,9 @@ def require_rows(snapshot: DataFrame) -> None:
 
 def clean_records(spark: SparkSession, data_dir: str, raw: DataFrame,
                   carry: list[str] | None = None) -> DataFrame:
+    """The full cleaning chain over raw records, with the rule tables of
+    ``data_dir``.
+    """
     return directory.clean_directory(
         raw, rules.load_name_words(spark, data_dir), rules.load_city_rules(spark, data_dir),
         rules.load_specialty_rules(spark, data_dir), carry=carry,
@@ -68,6 +71,10 @@ def build_snapshot(spark: SparkSession, data_dir: str, raw: DataFrame, history:
 
 def load_from_staged(spark: SparkSession, data_dir: str, history_path: str,
                      snapshot_ts: str = STAGED_SNAPSHOT_TS) -> DataFrame:
+    """Load the staged sheets as a snapshot into ``history_path`` (rows without
+    a practitioner id go to a quarantine beside it) and return what the
+    folder holds.
+    """
     history = listing_history(spark, data_dir)
     kept, rejected = cleaning.split_loadable(staged_rows(spark, data_dir))
     rejected.write.mode("overwrite").parquet(f"{history_path.rstrip('/')}_quarantine")

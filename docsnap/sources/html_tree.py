@@ -140,6 +140,7 @@ class _Builder(HTMLParser):
 
 
 def parse(html: str) -> Node:
+    """Parse HTML text into a tree rooted at a '#document' node."""
     builder = _Builder()
     builder.feed(html)
     builder.close()
@@ -147,14 +148,17 @@ def parse(html: str) -> Node:
 
 
 def has_class(name: str, tag: str | None = None):
+    """Selector: elements with class token ``name`` (and tag ``tag``)."""
     return lambda n: (tag is None or n.tag == tag) and name in n.classes()
 
 
 def class_is(value: str, tag: str | None = None):
+    """Selector: elements whose whole class attribute is ``value``."""
     return lambda n: (tag is None or n.tag == tag) and n.attrs.get("class") == value
 
 
 def tag_is(tag: str):
+    """Selector: elements of tag ``tag``."""
     return lambda n: n.tag == tag
 
 

@@ -32,6 +32,9 @@ def _first_text(card: ht.Node, cls: str) -> str:
 
 
 def med_trailing_id(href: str) -> str:
+    """Practitioner id from a Med profile link: the last dash token of its last
+    path segment.
+    """
     cut = href.rstrip("/-")
     return cut.rsplit("/", 1)[-1].rsplit("-", 1)[-1]
 
@@ -72,6 +75,9 @@ def _spans_joined(root: ht.Node, cls: str) -> str:
 
 
 def med_profile(body: str) -> dict:
+    """Phones, WhatsApp numbers, qualification and languages of a Med profile
+    page.
+    """
     root = ht.parse(body)
     qualification = ""
     h3 = root.find(lambda n: n.tag == "h3" and ht.strip(n.text()) == "Qualification professionnelle")
@@ -126,6 +132,9 @@ def dabadoc_cards(body: str) -> list[dict]:
 
 
 def dabadoc_profile(body: str) -> dict:
+    """Address, care acts, diplomas, phone and languages of a Dabadoc profile
+    page.
+    """
     root = ht.parse(body)
     first_text = root.find(ht.has_class("card-text", "div"))
     address = (

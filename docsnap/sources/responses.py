@@ -26,6 +26,7 @@ ACTIVITY_WINDOW_DAYS = 45
 
 
 def usable_flag(responses: DataFrame) -> Column:
+    """Status 200 and a non-blank body."""
     return (F.col("http_status") == 200) & ~is_blank(F.col("body"))
 
 
@@ -331,6 +332,7 @@ DABADOC_PROFILE_SCHEMA = (
 
 
 def med_cards(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
+    """Med listing cards of counted listing pages."""
     parsed = html_pages.extract_html(
         _candidates(responses, "Med", ["listing"]), "med_cards", MED_CARD_SCHEMA
     )
@@ -338,6 +340,7 @@ def med_cards(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
 
 
 def med_profiles(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
+    """Fields of counted Med profile pages."""
     parsed = html_pages.extract_html(
         _candidates(responses, "Med", ["profile"]), "med_profile", MED_PROFILE_SCHEMA
     )
@@ -345,6 +348,7 @@ def med_profiles(responses: DataFrame, assume_counted: bool = False) -> DataFram
 
 
 def dabadoc_cards(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
+    """Dabadoc search cards of counted listing pages."""
     parsed = html_pages.extract_html(
         _candidates(responses, "Dabadoc", ["listing"]), "dabadoc_cards", DABADOC_CARD_SCHEMA
     )
@@ -352,6 +356,7 @@ def dabadoc_cards(responses: DataFrame, assume_counted: bool = False) -> DataFra
 
 
 def dabadoc_profiles(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
+    """Fields of counted Dabadoc profile pages."""
     parsed = html_pages.extract_html(
         _candidates(responses, "Dabadoc", ["profile"]), "dabadoc_profile", DABADOC_PROFILE_SCHEMA
     )

@@ -12,6 +12,7 @@ from docsnap.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -22,28 +23,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored snapshots."""
     return read_table(spark, data_dir, "listing_history")
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed HTTP responses."""
     return read_table(spark, data_dir, "responses")
 
 
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged spreadsheet rows."""
     return read_table(spark, data_dir, "staged_rows")
 
 
 def specialty_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered specialty keyword rules."""
     return read_table(spark, data_dir, "specialty_rules")
 
 
 def city_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City detection, alias and prefix rules."""
     return read_table(spark, data_dir, "city_rules")
 
 
 def name_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word lists for name cleaning."""
     return read_table(spark, data_dir, "name_words")
 
 
 def crawl_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per crawl run and platform."""
     return read_table(spark, data_dir, "crawl_runs")

@@ -336,3 +336,21 @@ select coalesce(practitioner_id, '') as practitioner_id, coalesce(status_text, '
        upper(left(split_part(sheet, '_raw_', 1), 1)) || substr(split_part(sheet, '_raw_', 1), 2) as platform
 from staged_rows
 """
+
+
+# Python's title case in SQL: runs of cased characters, first one upper.
+_CASED_SQL = r"\p{Lu}\p{Ll}\p{Lt}"
+_TITLE_SQL = (f"array_to_string(list_transform(regexp_extract_all(x, '([{_CASED_SQL}]+|[^{_CASED_SQL}]+)'), "
+              f"lambda r: case when regexp_matches(r, '^[{_CASED_SQL}]') then upper(r[1]) || lower(r[2:]) "
+              f"else r end), '')")
+
+SPECIALTY_CATEGORIES_SQL = f"""
+with t as (select distinct specialty_text from staged_rows where specialty_text is not null),
+f as (select specialty_text,
+             lower(regexp_replace(split_part(specialty_text, ',', 1), '^\\s+|\\s+$', '', 'g')) as x from t),
+m as (select f.specialty_text, arg_min(r.category, r.priority) as category
+      from f join specialty_rules r on contains(f.x, r.keyword) group by f.specialty_text)
+select f.specialty_text,
+       case when f.x in ('', 'nan', 'none') then '' else coalesce(m.category, {_TITLE_SQL}) end as category
+from f left join m on m.specialty_text = f.specialty_text
+"""

@@ -354,3 +354,18 @@ select f.specialty_text,
        case when f.x in ('', 'nan', 'none') then '' else coalesce(m.category, {_TITLE_SQL}) end as category
 from f left join m on m.specialty_text = f.specialty_text
 """
+
+NORMALIZED_CITIES_SQL = f"""
+with recursive
+a as (select row_number() over (order by priority, pattern) as i, pattern, value
+      from (select distinct priority, pattern, value from city_rules where rule_kind = 'alias') d),
+t as (select distinct city_text from staged_rows where city_text is not null),
+b as (select city_text, regexp_replace(city_text, '^\\s+|\\s+$', '', 'g') as x from t),
+s(city_text, i, out) as (
+  select city_text, 0::bigint, {_TITLE_SQL} from b
+  union all
+  select s.city_text, s.i + 1, regexp_replace(s.out, '\\b' || a.pattern || '\\b', a.value, 'g')
+  from s join a on a.i = s.i + 1)
+select b.city_text, case when lower(b.x) in ('nan', 'none') then '' else s.out end as city
+from b join s on s.city_text = b.city_text and s.i = (select coalesce(max(i), 0) from a)
+"""

@@ -369,3 +369,15 @@ s(city_text, i, out) as (
 select b.city_text, case when lower(b.x) in ('nan', 'none') then '' else s.out end as city
 from b join s on s.city_text = b.city_text and s.i = (select coalesce(max(i), 0) from a)
 """
+
+TIDIED_NAMES_SQL = f"""
+with v as (select distinct value as x from (select first_name as value from staged_rows
+                                            union all select last_name from staged_rows) t
+           where value is not null),
+w as (select x as value,
+             list_filter(regexp_split_to_array(replace(regexp_replace({_TITLE_SQL}, '^\\s+|\\s+$', '', 'g'),
+                                                       '-', ' '), '\\s+'), lambda z: z <> '') as words
+      from v)
+select value, array_to_string(list_filter(words, lambda z, i: i = 1 or z <> words[i - 1]), ' ') as tidy
+from w
+"""

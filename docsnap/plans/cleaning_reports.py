@@ -381,3 +381,35 @@ w as (select x as value,
 select value, array_to_string(list_filter(words, lambda z, i: i = 1 or z <> words[i - 1]), ' ') as tidy
 from w
 """
+
+SPLIT_NAMES_SQL = f"""
+with words as (
+  select (select list(lower(word)) from name_words where word_kind = 'particle') as particles,
+         (select list(lower(word)) from name_words
+           where word_kind = 'compound' and len(string_split(word, ' ')) = 2) as comp2,
+         (select list(lower(word)) from name_words
+           where word_kind = 'compound' and len(string_split(word, ' ')) = 3) as comp3),
+v as (select distinct full_name from staged_rows where full_name is not null),
+s as (select full_name, regexp_replace(full_name, '^\\s+|\\s+$', '', 'g') as st from v),
+t as (select full_name, st, replace(st, '.', '') as x from s),
+k as (select full_name, st,
+             list_filter(regexp_split_to_array({_TITLE_SQL}, '\\s+'), lambda z: z <> '') as toks from t),
+p as (select k.*, len(toks) as n,
+             case when len(toks) >= 2 and list_contains(coalesce(w.particles, []), lower(toks[1]))
+                  then 2 else 1 end as start,
+             w.comp2, w.comp3
+      from k, words w),
+c as (select *,
+             (n - start + 1 >= 2 and list_contains(coalesce(comp2, []),
+                                                   lower(array_to_string(toks[start:start + 1], ' ')))) as c2,
+             (n - start + 1 >= 3 and list_contains(coalesce(comp3, []),
+                                                   lower(array_to_string(toks[start:start + 2], ' ')))) as c3
+      from p),
+f as (select *, (start - 1) + case when c2 then 2 when c3 then 3 else 1 end as fl from c)
+select full_name,
+       case when st = '' or lower(st) in ('nan', 'none') or n = 0 then ''
+            when n = 1 then toks[1] else array_to_string(toks[1:fl], ' ') end as first_name,
+       case when st = '' or lower(st) in ('nan', 'none') or n <= 1 then ''
+            else array_to_string(toks[fl + 1:], ' ') end as last_name
+from f
+"""

@@ -123,3 +123,12 @@ def test_report_needs_two_snapshots(spark, small_dir):
     with pytest.raises(Exception, match="at least two stored snapshots"):
         report.kpi_long(one).collect()
     assert report.kpi_long(history).count() > 0
+
+
+def test_all_before_is_the_backfill_at_the_newest_snapshot(spark, small_dir, odd_dir):
+    cols = ["change_type", "platform_id", "practitioner_id", "changed_fields"]
+    for folder in (small_dir, odd_dir):
+        history = listing_history(spark, folder)
+        newest = history.select(F.max("snapshot_ts")).scalar()
+        back = changes.changes_backfill(history).where(F.col("snapshot_ts") == newest).select(*cols)
+        assert rows_of(back) == rows_of(changes.changes_all_before(history).select(*cols))

@@ -54,3 +54,26 @@ def test_text_expressions_follow_python(spark, samples):
         assert r.p == r.s.strip(), repr(r.s)
         assert r.f == P.fold(r.s), repr(r.s)
         assert r.c == P.collapse(r.s), repr(r.s)
+
+
+def test_pair_changes_agree_with_key_sets(spark):
+    from docsnap.operators import changes
+    for folder in ("sf0.001", "odd"):
+        history = listing_history(spark, os.path.join(data_root(), folder))
+        pair = changes.changes_pair(history).collect()
+        sets = changes.key_sets(history)
+        for kind, label in (("added", "ajout"), ("removed", "suppression")):
+            keys = {(r.platform_id, r.practitioner_id) for r in sets[kind].collect()}
+            assert keys == {(r.platform_id, r.practitioner_id) for r in pair if r.change_type == label}
+
+
+def test_report_agrees_with_breakdowns(spark):
+    from docsnap.operators import report
+    history = listing_history(spark, os.path.join(data_root(), "sf0.001"))
+    latest = snapshots.latest_snapshot(history)
+    long = report.kpi_long(history).collect()
+    for dim in ("city", "specialty", "status", "platform"):
+        expected = {(r[f"{dim}_id"], r.label, r.n) for r in kpi.by_dimension(latest, dim).collect()}
+        got = {(r.group_id, r.group_label, r.n) for r in long if r.kpi == f"by_{dim}"}
+        assert got == expected
+    assert [r.n for r in long if r.kpi == "total"] == [kpi.total(latest).first().n]

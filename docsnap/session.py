@@ -46,21 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting gets a fresh folder of its own, because a
     machine-local folder is visible to every task only in local mode.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getCheckpointDir()
     if configured:
-        root = configured
-    else:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster"
-            )
+        return spark.conf.get("spark.checkpoint.dir", None) or configured
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not (spark.sparkContext.master or "").startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="docsnap-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 

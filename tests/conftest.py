@@ -25,8 +25,8 @@ def data_root() -> str:
 def spark(tmp_path_factory):
     session = build_session(master="local[*]", shuffle_partitions=8, driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docsnap.llm.jobs import table
 from docsnap.llm.mixing import mixed_documents
 from docsnap.llm.near_copies import without_near_copies
+from docsnap.llm.personal_data import without_personal_data
 from docsnap.llm.quality import good_documents
 from docsnap.llm.shared import stored
 from docsnap.llm.tokens import token_digests
@@ -23,6 +24,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return without_near_copies(docs)
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    return without_personal_data(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their targets."""
     return mixed_documents(docs)
@@ -36,6 +42,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 STAGES = [
     ("quality", keep_good),
     ("near copies", keep_one_copy),
+    ("personal data", mask_personal_data),
     ("mixing", mix_sources),
     ("tokens", count_tokens),
 ]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsnap.llm.shared import attach, stored
+from docsnap.llm.shared import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,16 +20,18 @@ def components(links: DataFrame) -> DataFrame:
     nodes have the same root when a path of links joins them.  Links of a node
     to itself and repeated links do no harm; no links give no rows."""
     pairs = stored(_both_ways(links), "links")
-    roots = None
-    seed = 0
+    rounds: list[DataFrame] = []
     while not pairs.isEmpty():
-        chosen = stored(_nearest_to_zero(pairs, seed), "components")
-        roots = chosen if roots is None else stored(_follow(roots, chosen), "components")
+        chosen = stored(_nearest_to_zero(pairs, len(rounds)), "components")
         moved = (pairs.join(chosen.toDF("a", "to_a"), "a").join(chosen.toDF("b", "to_b"), "b")
                  .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
         pairs = stored(_both_ways(moved), "links")
-        seed += 1
-    return roots if roots is not None else pairs.toDF("node", "root")
+        rounds.append(chosen)
+    roots = rounds.pop() if rounds else pairs.toDF("node", "root")
+    while rounds:  # a node's root is that of the node it pointed at
+        onward = roots.toDF("root", "next")
+        roots = rounds.pop().join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return roots
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -44,11 +46,3 @@ def _nearest_to_zero(pairs: DataFrame, seed: int) -> DataFrame:
     least = pairs.groupBy("a").agg(F.min(ranked(F.col("b"))).alias("least"))
     return least.select(F.col("a").alias("node"),
                         F.least("least", ranked(F.col("a")))["node"].alias("root"))
-
-
-def _follow(roots: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Replace each root by the node that it points at now, if any."""
-    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("copies"))
-    onward = stored(sizes.join(chosen.toDF("root", "next"), "root"), "components")
-    return attach(roots, onward, "root").select(
-        "node", F.coalesce("next", "root").alias("root"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from docsnap.llm.main_text import extracted
 from docsnap.llm.mixing import mixing_plan
 from docsnap.llm.near_copies import near_copies
+from docsnap.llm.neighbours import nearest
+from docsnap.llm.personal_data import personal_spans
 from docsnap.llm.quality import quality_scores
 from docsnap.llm.tokens import token_digests
 from docsnap.llm.warc import archived_pages
@@ -49,3 +51,14 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages as read back from WARC archives of them."""
     return archived_pages(table(spark, data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_spans(table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))

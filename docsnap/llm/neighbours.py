@@ -44,7 +44,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 def _near(points: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """Brute force: the k nearest points of each query."""
     squares = (points**2).sum(1)
-    found = [np.argpartition(squares - 2 * q @ points.T, k - 1, axis=1)[:, :k] for q in np.array_split(queries, max(1, len(queries) // 500))]
+    found = [np.argpartition(squares - 2 * q @ points.T, k - 1, axis=1)[:, :k] for q in np.array_split(queries, max(1, len(queries) // 100))]
     return np.concatenate(found)
 
 
@@ -162,8 +162,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     that cannot be compared (see :func:`usable`) take no part; a table of a few
     hundred vectors is searched whole."""
     rows = usable(vectors)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()
-    router = fit(np.array([r.vector for r in sample]) if sample else np.empty((0, 1)))
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow().column(0)
+    router = fit(np.stack(sample.to_numpy()) if len(sample) else np.empty((0, 1)))
     indexed = stored(rows.withColumn("part", routed(F.col("vector"), router, 1)[0]), "vectors")
     asked = indexed.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
     asked = stored(asked.select(F.col("vec_id").alias("query_id"), "vector", F.explode(routed(F.col("vector"), router, router.probes)).alias("part")), "vectors")

@@ -30,6 +30,8 @@ LEAST_REVISIT = 100
 SPLIT = 64 << 20
 WINDOW = 1 << 20
 BATCH = 8 << 20
+# Compression is most of the work of writing; this level costs a third of the default.
+LEVEL = 3
 MAGIC = b"\x1f\x8b\x08"
 FILES = "path string, length bigint, records bigint"
 RECORDS = ("path string, start bigint, record_type string, record_id string, refers_to string, uri string, "
@@ -65,7 +67,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
         lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20%\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if refers_to is not None:
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <{PAGE}{refers_to}>"]
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
     return packer.compress("\r\n".join(lines).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 

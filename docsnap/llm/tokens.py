@@ -32,9 +32,9 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 RUN = regex.compile(r"\s ")
 SHORT = 64
 # Characters of text that are looked up together.
-TOGETHER = 2_000_000
-# Words, and chunks, that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+TOGETHER = 400_000
+# Chunks in a generation of those that a worker remembers.
+REMEMBERED = 700_000
 NEVER = 1 << 30
 
 
@@ -45,44 +45,39 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class Recent(dict):
+class Recent:
     """A dictionary that forgets entries not used for long: when it is full its
     entries become the older generation, from which used ones are taken back."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self.older: dict[str, str] = {}
-
-    def unknown(self, keys: Iterable[str]) -> list[str]:
-        """The distinct keys that neither generation has; others are taken back."""
-        new = []
-        for key in set(keys):
-            if (value := self.older.get(key)) is not None:
-                self[key] = value
-            elif key not in self:
-                new.append(key)
-        return new
-
-    def age(self) -> None:
-        """Start a new generation if this one is full."""
-        if len(self) > REMEMBERED:
-            self.older = dict(self)
-            self.clear()
+        self.young: dict[str, str] = {}
+        self.old: dict[str, str] = {}
+
+    def get(self, key: str) -> str | None:
+        if (value := self.young.get(key)) is None and (value := self.old.get(key)) is not None:
+            self.young[key] = value
+        return value
+
+    def update(self, more: dict[str, str]) -> None:
+        if len(self.young) > REMEMBERED:
+            self.old, self.young = self.young, {}
+        self.young.update(more)
 
 
 @dataclass
 class Encoder:
     """A tokenizer: the ids of single bytes, the mergeable pairs in order (as
     sorted keys with their ranks), the id that each merge gives, the bytes of
-    each id, and special strings."""
+    all ids in a row with their starts, and special strings."""
 
     single: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
     merged: np.ndarray
-    spoken: dict[str, bytes]
+    spoken: np.ndarray
+    starts: np.ndarray
+    names: list[str]
     special: dict[str, int]
-    words: Recent = field(default_factory=Recent)
     chunks: Recent = field(default_factory=Recent)
     long: dict[int, int] | None = None
 
@@ -96,10 +91,14 @@ class Encoder:
         pairs = np.array([vocab[left] << 32 | vocab[right] for left, right in merges], np.int64)
         order = np.argsort(pairs)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        spoken = {str(i): bytes(map(back.__getitem__, t)) for t, i in vocab.items() if t not in special}
-        spoken |= {str(i): t.encode() for t, i in special.items()}
+        spoken = [b""] * (1 + max([*vocab.values(), *special.values()]))
+        for token, i in vocab.items():
+            spoken[i] = token.encode() if token in special else bytes(map(back.__getitem__, token))
+        for token, i in special.items():
+            spoken[i] = token.encode()
         return cls(np.array([vocab[letters[b]] for b in range(256)]), pairs[order], order,
-                   np.array([vocab[a + b] for a, b in merges]), spoken, special)
+                   np.array([vocab[a + b] for a, b in merges]), np.frombuffer(b"".join(spoken), np.uint8),
+                   np.cumsum([0, *map(len, spoken)]), [*map(str, range(len(spoken)))], special)
 
     def encode(self, texts: list[str]) -> Iterator[str]:
         """The ids of each text in decimal, joined by commas."""
@@ -114,27 +113,52 @@ class Encoder:
 
     def decode(self, ids: str) -> str:
         """The text of comma-joined ids; bytes that are not UTF-8 are replaced."""
-        return b"".join(map(self.spoken.__getitem__, ids.split(","))).decode("utf-8", "replace") if ids else ""
+        if not ids:
+            return ""
+        tokens = np.fromstring(ids, np.int64, sep=",")
+        starts, sizes = self.starts[tokens], self.starts[tokens + 1] - self.starts[tokens]
+        ends = np.cumsum(sizes)
+        places = np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)
+        return self.spoken[places].tobytes().decode("utf-8", "replace")
 
     def _group(self, texts: list[str]) -> Iterator[str]:
-        self.words.age()
-        self.chunks.age()
         cut = [[self._cut(part) for part in self._parts(text)] for text in texts]
-        known, words = self.chunks, self.words
-        found = [[list(map(known.get, rest)) for _, rest in parts] for parts in cut]
-        new = known.unknown(c for parts, ids in zip(cut, found, strict=True) for (_, rest), got in zip(parts, ids, strict=True)
-                            if None in got for c, i in zip(rest, got, strict=True) if i is None)
-        split = {c: WORDS.findall(" " + c) for c in new}
-        heads = [head for parts in cut for head, _ in parts if isinstance(head, list)]
-        self._learn(words.unknown(w for some in (*heads, *split.values()) for w in some))
-        known.update((c, ",".join([words[w] for w in some])) for c, some in split.items())
-        for parts, got in zip(cut, found, strict=True):
+        # The few chunks of a group fit a processor's cache, unlike all known ones.
+        chunks: set[str] = set()
+        for parts in cut:
+            for _, rest in parts:
+                chunks.update(rest)
+        heads = {w for parts in cut for head, _ in parts if isinstance(head, list) for w in head}
+        ids_of = self._look_up(chunks)
+        first = self._learn(list(heads))
+        for parts in cut:
             ids: list[str] = []
-            for (head, rest), some in zip(parts, got, strict=True):
-                ids += [str(head)] if isinstance(head, int) else map(words.__getitem__, head)
-                ids += [i or known[c] for c, i in zip(rest, some, strict=True)] if None in some else some
+            for head, rest in parts:
+                ids += [str(head)] if isinstance(head, int) else map(first.__getitem__, head)
+                ids += map(ids_of.__getitem__, rest)
             yield ",".join(ids)
 
+    def _look_up(self, chunks: set[str]) -> dict[str, str]:
+        """The ids of each chunk, which a space precedes."""
+        young, mixed, new = self.chunks.young.get, {}, set()
+        found = {chunk: ids for chunk in chunks if (ids := young(chunk)) is not None}
+        for chunk in chunks - found.keys():
+            if (ids := self.chunks.get(chunk)) is not None:
+                found[chunk] = ids
+            elif chunk.isalpha():
+                new.add(" " + chunk)
+            else:
+                mixed[chunk] = WORDS.findall(" " + chunk)
+        pieces = {w: self.chunks.get(w[1:]) if w[0] == " " else None for words in mixed.values() for w in words}
+        new.update(w for w, ids in pieces.items() if ids is None)
+        learned = self._learn(list(new))
+        fresh = {w[1:]: ids for w, ids in learned.items() if w[0] == " "}
+        pieces.update((w, learned[w]) for w, ids in pieces.items() if ids is None)
+        fresh.update((chunk, ",".join([pieces[w] for w in words])) for chunk, words in mixed.items())
+        self.chunks.update(fresh)
+        found.update(fresh)
+        return found
+
     def _parts(self, text: str) -> list[str | int]:
         """The text between special strings, and the ids of those strings."""
         if not any(s in text for s in self.special):
@@ -152,7 +176,9 @@ class Encoder:
         first, *rest = part.split(" ")
         return WORDS.findall(first), rest
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> dict[str, str]:
+        """The ids of words, merged anew."""
+        ids: dict[str, str] = {}
         coded = [w.encode("utf-8", "replace") for w in words]
         sizes = np.array([len(c) for c in coded], np.int64)
         low = 0
@@ -162,26 +188,27 @@ class Encoder:
             if len(rows):
                 flat = np.frombuffer(b"".join([coded[i].ljust(high, b"\0") for i in rows]), np.uint8)
                 parts = np.where(np.arange(high) < sizes[rows, None], self.single[flat.reshape(-1, high)], -1)
-                self._scan([words[i] for i in rows], parts)
+                self._scan([words[i] for i in rows], parts, ids)
         for i in np.flatnonzero(sizes > SHORT):
-            self.words[words[i]] = ",".join(map(str, self._heap(self.single[list(coded[i])].tolist())))
+            ids[words[i]] = ",".join(map(str, self._heap(self.single[list(coded[i])].tolist())))
+        return ids
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right  # negative, and so unknown, beside a missing part
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[at] == wanted, self.ranks[at], NEVER)
 
-    def _scan(self, words: list[str], parts: np.ndarray) -> None:
+    def _scan(self, words: list[str], parts: np.ndarray, found: dict[str, str]) -> None:
         """Merge words side by side; all that still change lose one part a step."""
         ranks = self._rank(parts[:, :-1], parts[:, 1:])
-        names = np.arange(len(words))
+        names, names_of = np.arange(len(words)), self.names
         while len(names):
             row = np.arange(len(names))
             at = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(names), np.int64)
             least = ranks[row, at] if ranks.shape[1] else np.full(len(names), NEVER)
             done = least == NEVER
             for i, ids in zip(names[done].tolist(), parts[done].tolist(), strict=True):
-                self.words[words[i]] = ",".join([str(p) for p in ids if p >= 0])
+                found[words[i]] = ",".join([names_of[p] for p in ids if p >= 0])
             names, parts, ranks, at, least = (x[~done] for x in (names, parts, ranks, at, least))
             row, width = np.arange(len(names)), parts.shape[1] - 1
             parts[row, at] = self.merged[least]

@@ -13,10 +13,12 @@ bytes use a heap instead of scanning.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import sha256
@@ -248,6 +250,19 @@ class Encoder:
         return [p for p in parts if p >= 0]
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles: encoding makes none, and the
+    search would go through all remembered chunks again and again."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 @lru_cache(maxsize=2)
 def _encoder(text: str) -> Encoder:
     return Encoder.from_json(text)
@@ -269,7 +284,8 @@ def token_ids(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def encoded(texts):
         import pandas as pd
 
-        return pd.Series(list(_encoder(model.value).encode(texts)), dtype=object)
+        with no_cycle_search():
+            return pd.Series(list(_encoder(model.value).encode(texts)), dtype=object)
 
     return docs.withColumn("ids", encoded(F.coalesce("text", F.lit(""))))
 
@@ -285,10 +301,11 @@ def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         import pandas as pd
 
         encoder, rows = _encoder(model.value), []
-        for ids in encoder.encode(texts):
-            decoded = encoder.decode(ids)
-            rows.append((ids.count(",") + 1 if ids else 0, sha256(ids.encode()).hexdigest(),
-                         sha256(decoded.encode("utf-8")).hexdigest()))
+        with no_cycle_search():
+            for ids in encoder.encode(texts):
+                decoded = encoder.decode(ids)
+                rows.append((ids.count(",") + 1 if ids else 0, sha256(ids.encode()).hexdigest(),
+                             sha256(decoded.encode("utf-8")).hexdigest()))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", digests(F.coalesce("text", F.lit(""))).alias("t")).select("doc_id", "t.*")

@@ -1,7 +1,7 @@
 """Rule tables as parameters.
 
 Word lists, city rules and specialty keywords are small configuration
-tables.  They are read once, bounded in size, ordered by priority and turned
+tables.  They are read once, ordered by priority and turned
 into column expressions (ordered ``CASE`` chains and regular expressions),
 so the cleaning of a row runs inside whole-stage code generation without a
 join or a Python call.
@@ -13,13 +13,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docsnap.operators.broadcast import bounded_collect
 from docsnap.sources import tables
 
-# Configuration tables larger than this are refused: they are meant to be
-# word lists and keyword rules, not data.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class NameWords:
@@ -43,9 +38,7 @@ class CityRules:
 
 def name_words_from(df: DataFrame) -> NameWords:
     """Word lists from a name_words table, in priority order."""
-    rows = bounded_collect(
-        df.select("word_kind", "word", "priority").distinct(), MAX_RULES, "name_words"
-    )
+    rows = df.select("word_kind", "word", "priority").distinct().collect()
     out: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         out.setdefault(r.word_kind, []).append((r.priority, r.word))
@@ -54,9 +47,7 @@ def name_words_from(df: DataFrame) -> NameWords:
 
 def city_rules_from(df: DataFrame) -> CityRules:
     """City rules from a city_rules table, in priority order."""
-    rows = bounded_collect(
-        df.select("rule_kind", "priority", "pattern", "value").distinct(), MAX_RULES, "city_rules"
-    )
+    rows = df.select("rule_kind", "priority", "pattern", "value").distinct().collect()
     out: dict[str, list[tuple[int, str, str]]] = {}
     for r in rows:
         out.setdefault(r.rule_kind, []).append((r.priority, r.pattern, r.value))
@@ -67,9 +58,7 @@ def specialty_rules_from(df: DataFrame) -> list[tuple[str, str]]:
     """(keyword, category) pairs from a specialty_rules table, in priority
     order.
     """
-    rows = bounded_collect(
-        df.select("priority", "keyword", "category").distinct(), MAX_RULES, "specialty_rules"
-    )
+    rows = df.select("priority", "keyword", "category").distinct().collect()
     return [(r.keyword, r.category) for r in sorted(rows, key=lambda r: (r.priority, r.keyword))]
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsnap.operators.broadcast import broadcast_if_small
 from docsnap.operators.changes import KEY
 from docsnap.operators.snapshots import ENGAGED_LABELS
 from docsnap.schemas import LISTING_COLUMNS
@@ -53,7 +52,7 @@ def status_transitions(history: DataFrame) -> DataFrame:
         F.lag("status_label").over(by_key).alias("from_status"),
     ).where(F.col("_prev_ts").isNotNull())
     consecutive = pairs.join(
-        broadcast_if_small(platform_prev), ["platform_id", "snapshot_ts"]
+        platform_prev, ["platform_id", "snapshot_ts"]
     ).where(F.col("_prev_ts") == F.col("_platform_prev"))
     return consecutive.groupBy(
         "platform_id", "from_status", F.col("status_label").alias("to_status")

@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsnap.operators.broadcast import broadcast_if_small
 from docsnap.operators.snapshots import ENGAGED_LABELS, latest_ts, previous_ts
 from docsnap.schemas import COMPARED_FIELDS, LISTING_COLUMNS
 
@@ -90,7 +89,7 @@ def latest_engaged_before(history: DataFrame, ts: Column, platforms: DataFrame |
 def _restrict_rows(rows: DataFrame, platforms: DataFrame) -> DataFrame:
     """History rows of the given platform ids (a small broadcast list)."""
     return rows.join(
-        broadcast_if_small(platforms.withColumnRenamed("platform_id", "_pid")),
+        platforms.withColumnRenamed("platform_id", "_pid"),
         F.col("platform.id") == F.col("_pid"), "left_semi",
     )
 
@@ -140,7 +139,7 @@ def compare_states(new_states: DataFrame, old_states: DataFrame) -> DataFrame:
 
 
 def _restrict_to_platforms(states: DataFrame, platforms: DataFrame) -> DataFrame:
-    return states.join(broadcast_if_small(platforms), "platform_id", "left_semi")
+    return states.join(platforms, "platform_id", "left_semi")
 
 
 def changes_pair(history: DataFrame) -> DataFrame:
@@ -239,7 +238,7 @@ def changes_from_states(states: DataFrame, platform_snapshots: DataFrame,
     first_engaged = states.groupBy(*KEY).agg(F.min("snapshot_ts").alias("_first"))
     ps = platform_snapshots.where(F.col("s") > report_after)
     candidates = first_engaged.join(
-        broadcast_if_small(ps),
+        ps,
         (first_engaged.platform_id == ps.platform_id) & (ps.s > first_engaged._first),
     ).select(first_engaged.platform_id, "practitioner_id", F.col("s").alias("snapshot_ts"))
     removed = candidates.join(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from docsnap.functions import names, places, values
 from docsnap.functions.rules import CityRules, NameWords
 from docsnap.functions.text import is_blank, py_strip
-from docsnap.operators.broadcast import spread_for_cpu
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
@@ -42,12 +41,12 @@ def civilities(staged: DataFrame, words: NameWords) -> DataFrame:
 
 def clean_names(staged: DataFrame, words: NameWords) -> DataFrame:
     """Distinct full names with the person's name isolated."""
-    return names.with_clean_name(spread_for_cpu(distinct_values(staged, "full_name")), "full_name", "clean_name", words)
+    return names.with_clean_name(distinct_values(staged, "full_name"), "full_name", "clean_name", words)
 
 
 def entity_types(staged: DataFrame, words: NameWords) -> DataFrame:
     """Distinct full names labelled practitioner, establishment or unknown."""
-    return names.with_entity_type(spread_for_cpu(distinct_values(staged, "full_name")), "full_name", "entity_type", words)
+    return names.with_entity_type(distinct_values(staged, "full_name"), "full_name", "entity_type", words)
 
 
 def split_names(staged: DataFrame, words: NameWords) -> DataFrame:
@@ -187,7 +186,6 @@ def select_load_scope(staged: DataFrame, history: DataFrame, full: bool = False)
     """Rows a load keeps: every row on a platform's first load (no history
     row of that platform, compared ignoring case), only engaged rows on
     later loads, every row when ``full``."""
-    from docsnap.operators.broadcast import broadcast_if_small
 
     rows = staged.select(
         "sheet", "page_no", "pos", "practitioner_id",
@@ -199,7 +197,7 @@ def select_load_scope(staged: DataFrame, history: DataFrame, full: bool = False)
     seen = history.select(F.lower(F.col("platform.label")).alias("_platform")).distinct().withColumn(
         "_seen", F.lit(True)
     )
-    joined = rows.join(broadcast_if_small(seen), "_platform", "left")
+    joined = rows.join(seen, "_platform", "left")
     keep = F.col("_seen").isNull() | F.col("status").isin("Actif", "Passif")
     return joined.where(keep).select("sheet", "page_no", "pos", "practitioner_id", "status")
 

@@ -17,7 +17,6 @@ from docsnap.functions import names, places, values
 from docsnap.functions.rules import CityRules, NameWords
 from docsnap.functions.text import is_blank, py_strip
 from docsnap.operators import dimensions
-from docsnap.operators.broadcast import broadcast_if_small, spread_for_cpu
 from docsnap.schemas import DIMENSIONS, LISTING_COLUMNS
 
 ACTIVITY_WINDOW_DAYS = 45
@@ -71,7 +70,7 @@ def clean_directory(raw: DataFrame, words: NameWords, city_rules: CityRules,
     carry = list(carry or [])
     platform = F.lower(values.sheet_platform(F.col("sheet")))
     has_full = ~is_blank(F.col("full_name"))
-    named = names.with_clean_name(spread_for_cpu(raw), "full_name", "_clean_name", words)
+    named = names.with_clean_name(raw, "full_name", "_clean_name", words)
     named = names.with_split_name(named, "_clean_name", "_split_first", "_split_last", words)
     split = F.struct(F.col("_split_first").alias("first_name"), F.col("_split_last").alias("last_name"))
     city_source = F.when(is_blank(F.col("city_text")), places.detect_city(F.col("address"), city_rules)).otherwise(
@@ -131,7 +130,7 @@ def in_load_scope(cleaned: DataFrame, history: DataFrame, full: bool | Column =
     seen = history.select(F.lower(F.col("platform.label")).alias("_p")).distinct().withColumn(
         "_seen", F.lit(True)
     )
-    joined = cleaned.withColumn("_p", F.lower("platform")).join(broadcast_if_small(seen), "_p", "left")
+    joined = cleaned.withColumn("_p", F.lower("platform")).join(seen, "_p", "left")
     keep = F.col("_seen").isNull() | F.col("status").isin("Actif", "Passif")
     if not isinstance(full, bool):
         keep = keep | F.coalesce(full, F.lit(False))
@@ -167,7 +166,7 @@ def conform(cleaned: DataFrame, known_ids: DataFrame, snapshot_ts: Column) -> Da
     ).select("x.dimension", "x.label")
     # One small table of ids for every distinct (dimension, label), stored
     # once and broadcast to the five lookups.
-    ids = broadcast_if_small(dimensions.assign_ids(wanted, known_ids).checkpoint())
+    ids = dimensions.assign_ids(wanted, known_ids).checkpoint()
     out = labelled
     for d in DIMENSIONS:
         side = ids.where(F.col("dimension") == d).select(F.col("label").alias(f"_{d}_l"), F.col("id").alias(f"_{d}_id"))

@@ -21,8 +21,6 @@ from docsnap.functions.text import py_strip
 from docsnap.operators.snapshots import latest_snapshot
 from docsnap.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def contacts(snapshot: DataFrame) -> DataFrame:
     """(node, contact) pairs: each non-blank trimmed phone of ', '-joined
@@ -44,18 +42,20 @@ def contacts(snapshot: DataFrame) -> DataFrame:
     return tagged.where("_ok").select("node", "contact").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Least node label of each node's component in the bipartite graph
     ``edges`` (node, contact).  ``nodes`` has column ``node``."""
     spark = nodes.sparkSession
     checkpoint_root(spark)
+    edges = edges.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         contact_label = edges.join(labels, "node").groupBy("contact").agg(F.min("label").alias("cl"))
         via_contacts = edges.join(contact_label, "contact").groupBy("node").agg(F.min("cl").alias("nl"))
         step = labels.join(via_contacts, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
+        step = step.checkpoint()
         jumped = step.alias("a").join(
             step.select(F.col("node").alias("_n"), F.col("label").alias("_jl")),
             F.col("a.label") == F.col("_n"), "left",
@@ -67,7 +67,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def link_by_contact(history: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from docsnap.functions import rules
 from docsnap.functions.values import ntz_literal
 from docsnap.operators import cleaning, dimensions, directory
-from docsnap.operators.broadcast import broadcast_if_small
 from docsnap.session import checkpoint_root, scratch_folder
 from docsnap.sources import responses as rs
 from docsnap.sources import sinks
@@ -103,7 +102,7 @@ def load_from_responses(spark: SparkSession, data_dir: str, history_path: str,
         (F.col("run_ts") == run) & (F.col("scope") == "full")
     ).select(F.lower("platform").alias("_p"), F.lit(True).alias("_full")).distinct()
     flagged = raw.join(
-        broadcast_if_small(full_platforms), F.substring_index("sheet", "_raw_", 1) == F.col("_p"), "left"
+        full_platforms, F.substring_index("sheet", "_raw_", 1) == F.col("_p"), "left"
     ).withColumn("_keep_all", F.coalesce(F.col("_full"), F.lit(False))).drop("_p", "_full", "run_ts")
     snapshot = build_snapshot(spark, data_dir, flagged, history, run)
     require_rows(snapshot)
@@ -127,7 +126,7 @@ def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "history")
     runs = listed.select("run_ts").distinct()
     affected = listing_history(spark, data_dir).join(
-        broadcast_if_small(runs.withColumnRenamed("run_ts", "snapshot_ts")), "snapshot_ts", "left_semi"
+        runs.withColumnRenamed("run_ts", "snapshot_ts"), "snapshot_ts", "left_semi"
     )
     sinks.append_snapshot(affected, work)
     redo_loads(spark, data_dir, work, listed).collect()
@@ -175,19 +174,14 @@ def redo_loads(spark: SparkSession, data_dir: str, history_path: str, pending: D
     as it is.  The pending list is a control table (one row per run and
     platform), so it is read to the driver; each run is then one Spark load.
     Returns (run_ts, platform, reloaded_rows, done) per pending load."""
-    from docsnap.operators.broadcast import bounded_collect
 
-    todo = bounded_collect(pending.select("run_ts", "platform", "scope"), 100_000, "pending loads")
     resp = responses(spark, data_dir)
-    landed = {
-        (r.run_ts, r.p)
-        for r in bounded_collect(
-            resp.select("run_ts", F.lower("platform").alias("p")).distinct(), 100_000, "landed runs"
-        )
-    }
+    landed = resp.select("run_ts", F.lower("platform").alias("_p"), F.lit(True).alias("landed")).distinct()
+    todo = pending.withColumn("_p", F.lower("platform")).join(landed, ["run_ts", "_p"], "left").select(
+        "run_ts", "platform", "scope", F.coalesce("landed", F.lit(False)).alias("landed")).collect()
     by_run: dict = {}
     for row in todo:
-        if (row.run_ts, row.platform.lower()) in landed:
+        if row.landed:
             by_run.setdefault(row.run_ts, []).append(row)
     history = listing_history(spark, data_dir)
     results = []
@@ -211,7 +205,7 @@ def redo_loads(spark: SparkSession, data_dir: str, history_path: str, pending: D
                   .withColumnRenamed("count", "n").collect()}
         results += [(run_ts, r.platform, counts.get(r.platform.lower(), 0), True) for r in rows]
     for row in todo:
-        if row.run_ts not in by_run or row.platform not in {r.platform for r in by_run[row.run_ts]}:
+        if not row.landed:
             results.append((row.run_ts, row.platform, 0, False))
     return spark.createDataFrame(
         results, "run_ts timestamp_ntz, platform string, reloaded_rows bigint, done boolean"

@@ -131,6 +131,10 @@ class _Builder(HTMLParser):
                 self._close_to(i)
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # HTML5 treats '<![odd[...]]>' as a comment that ends at the next '>'.
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         parent = self.stack[-1]
         if parent.children and isinstance(parent.children[-1], str):

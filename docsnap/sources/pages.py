@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from docsnap.operators.broadcast import spread_for_cpu
 from docsnap.sources import html_tree as ht
 
 # The parsers run inside Python workers; ship their code with the task so
@@ -99,6 +98,14 @@ def med_profile(body: str) -> dict:
     }
 
 
+def absolute_link(href: str | None) -> str:
+    """A card's link made absolute; a link that is no URL is kept as it is."""
+    try:
+        return urljoin(DABADOC_ROOT, href) if href is not None else ""
+    except ValueError:
+        return href
+
+
 def dabadoc_cards(body: str) -> list[dict]:
     """One record per div.search_doc_row, document order."""
     root = ht.parse(body)
@@ -122,7 +129,7 @@ def dabadoc_cards(body: str) -> list[dict]:
                 "pos": pos,
                 "href": href,
                 "practitioner_id": dom_id.rsplit("-", 1)[-1] if dom_id else "",
-                "profile_url": urljoin(DABADOC_ROOT, href) if href is not None else "",
+                "profile_url": absolute_link(href),
                 "caption": img.get("alt") if img is not None else "Non trouvé",
                 "photo_url": img.get("data-src") if img is not None else "Aucune",
                 "status": status,
@@ -184,8 +191,8 @@ PAGE_PARSERS = {
 def extract_html(pages: DataFrame, parser: str, schema: str) -> DataFrame:
     """Run a page parser over ``pages`` (response_id, run_ts, page_no, url,
     body) with ``mapInPandas``; every output row carries the page columns
-    plus the parser's fields.  A page that cannot be parsed yields nothing
-    and a broken card does not fail its page."""
+    plus the parser's fields.  Broken markup is parsed as far as it goes, as
+    browsers do; an error in a parser stops the job rather than lose a page."""
     func, many = PAGE_PARSERS[parser]
     out_fields = [f.strip().split(" ")[0] for f in schema.split(",")]
 
@@ -193,10 +200,7 @@ def extract_html(pages: DataFrame, parser: str, schema: str) -> DataFrame:
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
-                try:
-                    found = func(rec.body)
-                except Exception:
-                    continue
+                found = func(rec.body)
                 for item in (found if many else [found]):
                     row = {"response_id": rec.response_id, "run_ts": rec.run_ts,
                            "page_no": rec.page_no, "url": rec.url}
@@ -204,5 +208,5 @@ def extract_html(pages: DataFrame, parser: str, schema: str) -> DataFrame:
                     rows.append({k: row.get(k) for k in out_fields})
             yield pd.DataFrame(rows, columns=out_fields)
 
-    cols = spread_for_cpu(pages.select("response_id", "run_ts", "page_no", "url", "body"))
+    cols = pages.select("response_id", "run_ts", "page_no", "url", "body")
     return cols.mapInPandas(run, schema)

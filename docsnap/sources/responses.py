@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docsnap.functions.text import is_blank, py_strip
 from docsnap.functions.values import parse_iso_timestamp
-from docsnap.operators.broadcast import left_join_matchable
+from docsnap.operators.matching import left_join_matchable
 from docsnap.sources import pages as html_pages
 
 NEVER_LOGGED_IN = "1900-01-01 00:00:00"
@@ -110,7 +110,7 @@ def nabady_records(responses: DataFrame, assume_counted: bool = False) -> DataFr
 
 
 def _offset_time(text: Column) -> Column:
-    pattern = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})$"
+    pattern = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})\z"
     wall = F.concat(F.regexp_extract(text, pattern, 1), F.lit(" "), F.regexp_extract(text, pattern, 2))
     return F.when(text.rlike(pattern), wall.try_cast("timestamp_ntz"))
 

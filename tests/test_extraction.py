@@ -202,3 +202,12 @@ def test_tree_follows_html5_on_broken_markup():
     assert [li.text() for li in root.find_all(ht.tag_is("li"))] == ["a", "b"]
     assert len(root.find_all(ht.has_class("a"))) == 1
     assert root.find(ht.tag_is("b")).text() == "open"
+
+
+def test_broken_links_and_declarations_lose_no_card():
+    from docsnap.sources.pages import dabadoc_cards
+
+    # A page made up for this test: one link is no URL, one declaration is odd.
+    row = '<div class="search_doc_row"><a href="{}">x</a></div>'
+    cards = dabadoc_cards(row.format("/a") + "<![foo[x]]>" + row.format("//[x/") + row.format("/b"))
+    assert [c["profile_url"] for c in cards] == ["https://www.dabadoc.example/a", "//[x/", "https://www.dabadoc.example/b"]

@@ -109,11 +109,14 @@ def annotated(docs: DataFrame) -> DataFrame:
 
 
 def occurrences(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """How often each of the ``contexts`` occurs in all texts, whatever follows."""
+    """How often each of the ``contexts`` occurs in all texts, whatever follows.
+
+    Pairs of words are counted before they are matched: common pairs become
+    contexts sooner or later, and would then be matched once per occurrence."""
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]+"), "")
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
     each = docs.select(words.alias("words")).select(F.explode(pairs).alias("context"))
-    return each.join(contexts, "context").groupBy("context").agg(F.count(F.lit(1)).alias("occurs"))
+    return each.groupBy("context").agg(F.count(F.lit(1)).alias("occurs")).join(contexts, "context")
 
 
 def trusted_contexts(docs: DataFrame, entities: DataFrame) -> DataFrame:

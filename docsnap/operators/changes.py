@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsnap.operators.snapshots import ENGAGED_LABELS, latest_ts, previous_ts
+from docsnap.operators.snapshots import ENGAGED_LABELS, latest_ts, previous_ts, snapshot_at
 from docsnap.schemas import COMPARED_FIELDS, LISTING_COLUMNS
 
 KEY = ["platform_id", "practitioner_id"]
@@ -178,78 +178,90 @@ def changes_all_before(history: DataFrame) -> DataFrame:
     )
 
 
+def changes_between(history: DataFrame, new: str | Column | None, old: str | Column) -> DataFrame:
+    """Changelog between two snapshots of the caller's choice.
+
+    ``new`` becomes the greatest snapshot at or before it, else (or when null)
+    the newest.  ``old`` is taken exactly, so a time without a snapshot makes
+    every listing an addition."""
+    new_ts = snapshot_at(history, new)
+    old_ts = (F.lit(old) if isinstance(old, str) else old).cast("timestamp_ntz")
+    compared = compare_states(
+        engaged_state_at(history, new_ts), engaged_state_at(history, old_ts, platforms_at(history, new_ts))
+    )
+    return compared.select(*KEY, "change_type", "changed_fields", new_ts.alias("snapshot_ts"))
+
+
+def platform_snapshots(history: DataFrame) -> DataFrame:
+    """The snapshots ``s`` at which each platform has any row."""
+    return history.select(F.col("platform.id").alias("platform_id"), F.col("snapshot_ts").alias("s")).distinct()
+
+
 def changes_backfill(history: DataFrame) -> DataFrame:
     """Every snapshot but the least against all history before it."""
-    states = engaged_states(history)
-    platform_snapshots = history.select(
-        F.col("platform.id").alias("platform_id"), F.col("snapshot_ts").alias("s")
-    ).distinct()
     first_ts = history.select(F.min("snapshot_ts")).scalar()
-    return changes_from_states(states, platform_snapshots, report_after=first_ts)
+    return changes_from_states(engaged_states(history), platform_snapshots(history), report_after=first_ts)
 
 
 def changes_from_states(states: DataFrame, platform_snapshots: DataFrame,
                         report_after: Column, report_from: Column | None = None) -> DataFrame:
+    """The changes of :func:`state_changes` with the names of the fields that a
+    modification moved, instead of both states."""
+    fields = F.array_join(differing_fields("after.", "before."), ",")
+    return state_changes(states, platform_snapshots, report_after, report_from).select(
+        "snapshot_ts", "change_type", *KEY,
+        F.when(F.col("change_type") == MODIFIED, fields).otherwise(F.lit("")).alias("changed_fields"),
+    )
+
+
+def state_changes(states: DataFrame, platform_snapshots: DataFrame,
+                  report_after: Column, report_from: Column | None = None) -> DataFrame:
     """Changes at every snapshot ``s`` of ``platform_snapshots`` (columns
     platform_id, s) with ``s > report_after`` (and ``s >= report_from``),
     given the engaged ``states`` of all keys up to those snapshots.
 
-    Additions and modifications come from each key's previous engaged state,
-    taken with ``lag`` over the key's engaged snapshots (at most one row per
-    snapshot, so a window partition is bounded by the number of snapshots).
-    Removals pair each key with the later snapshots of its platform (a small
-    broadcast list) and drop the snapshots where the key is engaged.  The
-    ``states`` may start with one carried-over state per key, as a stream
-    keeps between micro-batches."""
+    Each change carries the compared fields ``before`` and ``after`` it, null
+    where the key was not engaged.  A key's previous and next engaged snapshots
+    come from one window over its states (at most one row per snapshot).  It is
+    removed at the snapshots of its platform that lie between two of them, or
+    after the last.  The ``states`` may start with one carried-over state per
+    key, as a stream keeps between micro-batches."""
     by_key = Window.partitionBy(*KEY).orderBy("snapshot_ts")
-    prev = F.lag(F.struct(*COMPARED_FIELDS)).over(by_key)
-    with_prev = states.withColumn("_prev", prev)
-    diff = F.array_sort(
-        F.array_compact(
-            F.array(
-                *[
-                    F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c))
-                    for c in COMPARED_FIELDS
-                ]
-            )
-        )
-    )
-    change_type = F.when(F.col("_prev").isNull(), F.lit(ADDED)).when(
-        F.size(diff) > 0, F.lit(MODIFIED)
+    state = F.struct(*COMPARED_FIELDS)
+    placed = states.select(
+        *KEY, "snapshot_ts", state.alias("after"), F.lag(state).over(by_key).alias("before"),
+        F.lead("snapshot_ts").over(by_key).alias("_next"),
     )
-    window_ok = F.col("snapshot_ts") > report_after
+    reported = F.col("snapshot_ts") > report_after
     if report_from is not None:
-        window_ok = window_ok & (F.col("snapshot_ts") >= report_from)
-    present_changes = (
-        with_prev.where(window_ok)
-        .withColumn("_diff", diff)
-        .withColumn("change_type", change_type)
-        .where(F.col("change_type").isNotNull())
-        .select(
-            "snapshot_ts",
-            "change_type",
-            *KEY,
-            F.when(F.col("change_type") == MODIFIED, F.array_join("_diff", ","))
-            .otherwise(F.lit(""))
-            .alias("changed_fields"),
-        )
+        reported = reported & (F.col("snapshot_ts") >= report_from)
+    present = placed.where(reported & ~F.col("after").eqNullSafe(F.col("before"))).select(
+        "snapshot_ts", F.when(F.col("before").isNull(), ADDED).otherwise(MODIFIED).alias("change_type"),
+        *KEY, "before", "after",
     )
-
-    first_engaged = states.groupBy(*KEY).agg(F.min("snapshot_ts").alias("_first"))
-    ps = platform_snapshots.where(F.col("s") > report_after)
-    candidates = first_engaged.join(
-        ps,
-        (first_engaged.platform_id == ps.platform_id) & (ps.s > first_engaged._first),
-    ).select(first_engaged.platform_id, "practitioner_id", F.col("s").alias("snapshot_ts"))
-    removed = candidates.join(
-        states.select(*KEY, "snapshot_ts"), [*KEY, "snapshot_ts"], "left_anti"
-    ).select(
-        "snapshot_ts",
-        F.lit(REMOVED).alias("change_type"),
-        *KEY,
-        F.lit("").alias("changed_fields"),
+    later = platform_snapshots.where(F.col("s") > report_after).withColumnRenamed("platform_id", "_platform")
+    absent = (F.col("s") > F.col("snapshot_ts")) & (F.col("_next").isNull() | (F.col("s") < F.col("_next")))
+    removed = placed.join(later, (F.col("platform_id") == F.col("_platform")) & absent).select(
+        F.col("s").alias("snapshot_ts"), F.lit(REMOVED).alias("change_type"), *KEY,
+        F.col("after").alias("before"), F.lit(None).cast(placed.schema["after"].dataType).alias("after"),
     )
-    return present_changes.unionByName(removed)
+    return present.unionByName(removed)
+
+
+def change_values(history: DataFrame) -> DataFrame:
+    """Every change of the backfilled changelog, one row per field that moved,
+    with its values before and after as text."""
+    states = engaged_states(history)
+    types = dict(states.dtypes)
+    moved = F.array(*[
+        F.when(~F.col(f"after.{c}").eqNullSafe(F.col(f"before.{c}")),
+               F.struct(F.lit(c).alias("field"), _as_text(f"before.{c}", types[c]).alias("before"),
+                        _as_text(f"after.{c}", types[c]).alias("after")))
+        for c in COMPARED_FIELDS
+    ])
+    first_ts = history.select(F.min("snapshot_ts")).scalar()
+    changed = state_changes(states, platform_snapshots(history), report_after=first_ts)
+    return changed.select(*KEY, "snapshot_ts", "change_type", F.inline(F.array_compact(moved)))
 
 
 def last_states(states: DataFrame) -> DataFrame:

@@ -119,6 +119,15 @@ def resolve_snapshots(history: DataFrame, requested: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_at(history: DataFrame, at: str | Column | None = None) -> Column:
+    """The greatest stored time at or before ``at``, else the greatest of all."""
+    if at is None:
+        return latest_ts(history)
+    asked = (F.lit(at) if isinstance(at, str) else at).cast("timestamp_ntz")
+    before = history.where(F.col("snapshot_ts") <= asked).select(F.max("snapshot_ts")).scalar()
+    return F.coalesce(before, latest_ts(history))
+
+
 def scan_history(history: DataFrame, platform_label: str, start, end) -> DataFrame:
     """One platform's login data over [start, end): a filtered, projected
     scan that pushes both predicates to the Parquet reader."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from docsnap.operators import changes
 from docsnap.schemas import LISTING
+from docsnap.sources.sinks import replace_change_values
 from docsnap.sources.tables import listing_history
 
 T1, T2, T3 = dt.datetime(2025, 7, 1), dt.datetime(2025, 7, 15), dt.datetime(2025, 8, 1)
@@ -132,3 +133,34 @@ def test_all_before_is_the_backfill_at_the_newest_snapshot(spark, small_dir, odd
         newest = history.select(F.max("snapshot_ts")).scalar()
         back = changes.changes_backfill(history).where(F.col("snapshot_ts") == newest).select(*cols)
         assert rows_of(back) == rows_of(changes.changes_all_before(history).select(*cols))
+
+
+def test_chosen_snapshots_need_not_be_consecutive(spark):
+    got = _types(changes.changes_between(scenario_history(spark), "2025-08-09 00:00:00", "2025-07-01 00:00:00"))
+    assert got == {"new": "ajout", "just_left": "suppression", "left_earlier": "suppression",
+                   "disengages": "suppression", "first_engages": "ajout", "goes_passive": "modification",
+                   "accent_only": "modification"}
+
+
+def test_an_unknown_old_time_makes_everything_an_addition(spark):
+    rows = changes.changes_between(scenario_history(spark), "2025-07-20 00:00:00", "2020-01-01 00:00:00").collect()
+    assert {r.change_type for r in rows} == {"ajout"} and {r.snapshot_ts for r in rows} == {T2}
+    assert "other_platform" in {r.practitioner_id for r in rows}
+
+
+def test_change_values_before_and_after(spark):
+    values = changes.change_values(scenario_history(spark))
+    found = {(r.snapshot_ts, r.change_type, r.field): (r.before, r.after)
+             for r in values.where("practitioner_id in ('goes_passive', 'left_earlier')").collect()}
+    assert found[T3, "modification", "status"] == ("sta_a|Actif", "sta_p|Passif")
+    assert found[T2, "suppression", "phone"] == found[T3, "suppression", "phone"] == ("+212600000001", None)
+
+
+def test_a_rerun_replaces_partitions_and_empties_those_without_changes(spark, tmp_path):
+    history = scenario_history(spark)
+    compared = history.select("snapshot_ts").where(F.col("snapshot_ts") > F.lit(T1).cast("timestamp_ntz"))
+    values, root = changes.change_values(history), str(tmp_path / "changes")
+    first = rows_of(replace_change_values(values, compared, root).select(values.columns))
+    assert first == rows_of(replace_change_values(values, compared, root).select(values.columns)) == rows_of(values)
+    fewer = values.where(F.col("snapshot_ts") == F.lit(T3).cast("timestamp_ntz"))
+    assert rows_of(replace_change_values(fewer, compared, root).select(values.columns)) == rows_of(fewer)

@@ -50,6 +50,7 @@ JOBS = {
     "detect_changes_pair": change_reports.pair_changes,
     "detect_changes_all_before": change_reports.all_before_changes,
     "backfill_changelog": change_reports.backfill_changes,
+    "change_history_per_listing": change_reports.change_history,
     "change_trend": change_reports.change_trend,
     "changes_per_platform": change_reports.changes_per_platform,
     "change_totals": change_reports.change_totals,

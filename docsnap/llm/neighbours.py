@@ -10,6 +10,8 @@ vectors of the sample against brute force.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,6 +127,22 @@ def fit(sample: np.ndarray, seed: int = 11) -> Router:
     return router
 
 
+def fit_on_sample(rows: DataFrame) -> Router:
+    """Fit the parts in one task, on at most ``SAMPLE`` of the stored ``rows``
+    (vec_id, vector).  A hash of the id chooses them, so reruns agree."""
+    share = min(1.0, 0.95 * SAMPLE / max(1, rows.count()))
+    chosen = F.shiftrightunsigned(F.xxhash64("vec_id"), 1) <= int(share * ((1 << 63) - 1024))
+    sample = rows.where(chosen).limit(SAMPLE).coalesce(1).sortWithinPartitions(F.xxhash64("vec_id"), "vec_id")
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points = [b.column(0).flatten().to_numpy().reshape(b.num_rows, -1) for b in batches if b.num_rows]
+        router = fit(np.concatenate(points) if points else np.empty((0, 1)))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(router)])], names=["router"])
+
+    found = sample.select("vector").mapInArrow(learned, "router binary").first()
+    return pickle.loads(found.router) if found else fit(np.empty((0, 1)))
+
+
 def routed(vector: Column, router: Router, count: int) -> Column:
     """The ``count`` most probable parts of a vector."""
     @F.pandas_udf("array<int>")
@@ -162,8 +180,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     that cannot be compared (see :func:`usable`) take no part; a table of a few
     hundred vectors is searched whole."""
     rows = usable(vectors)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow().column(0)
-    router = fit(np.stack(sample.to_numpy()) if len(sample) else np.empty((0, 1)))
+    router = fit_on_sample(rows)
     indexed = stored(rows.withColumn("part", routed(F.col("vector"), router, 1)[0]), "vectors")
     asked = indexed.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
     asked = stored(asked.select(F.col("vec_id").alias("query_id"), "vector", F.explode(routed(F.col("vector"), router, router.probes)).alias("part")), "vectors")

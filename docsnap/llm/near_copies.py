@@ -63,6 +63,22 @@ def fingerprint(text: Column, shingle: int) -> Column:
     return hashed(F.coalesce(text, F.lit("")))
 
 
+def _rooted(hashed: DataFrame, radius: int) -> DataFrame:
+    """For each fingerprint of ``hashed`` (doc_id, bits, text_hash): its first
+    document, its number of documents, and the root of its group; stored.  The
+    first document has the least doc_id, null last, then the least text_hash."""
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    texts = stored(hashed.groupBy("bits").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("docs")), "fingerprints")
+    roots = components(fingerprint_links(texts.select("bits"), radius))
+    return stored(
+        texts.join(roots, texts.bits == roots.node, "left")
+        .select("bits", "first", "docs", F.coalesce("root", "bits").alias("root")), "fingerprints")
+
+
+def _hashed(docs: DataFrame, shingle: int) -> DataFrame:
+    return stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("bits"), F.xxhash64("text").alias("text_hash")), "fingerprints")
+
+
 def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """Group ``docs`` (doc_id, text) into near copies.
 
@@ -71,14 +87,10 @@ def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame
     ``docs`` gives one row, repeated rows too.  Texts without words, null ones
     included, have fingerprint zero and are linked like others.  A null doc_id
     is never the least unless its whole group has none."""
-    hashed = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("bits")), "fingerprints")
-    texts = stored(hashed.groupBy("bits").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("docs")), "fingerprints")
-    roots = components(fingerprint_links(texts.select("bits"), radius))
-    rooted = stored(
-        texts.join(roots, texts.bits == roots.node, "left")
-        .select("bits", "first", "docs", F.coalesce("root", "bits").alias("root")), "fingerprints")
+    hashed = _hashed(docs, shingle)
+    rooted = _rooted(hashed, radius)
     least = stored(rooted.groupBy("root").agg(
-        F.min("first").alias("component_id"), F.count(F.lit(1)).alias("copies")), "fingerprints")
+        F.min("first")["doc_id"].alias("component_id"), F.count(F.lit(1)).alias("copies")), "fingerprints")
     groups = stored(
         attach(rooted.drop("first"), least, "root").select("bits", "component_id", F.col("docs").alias("copies")),
         "fingerprints")
@@ -88,10 +100,12 @@ def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with
-    the least doc_id.  Rows that repeat a doc_id count as one document."""
-    kept = near_copies(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = stored(kept.select(F.col("doc_id").alias("_kept")).distinct(), "kept")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    the least doc_id.  Rows that share a doc_id, or have none, are judged by
+    their own texts; of rows with the same doc_id and text one stays."""
+    first = _rooted(_hashed(docs, shingle), radius).groupBy("root").agg(F.min("first").alias("first"))
+    kept = stored(first.select("first.doc_id", "first.text_hash"), "kept")
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def fingerprint_links(texts: DataFrame, radius: int) -> DataFrame:

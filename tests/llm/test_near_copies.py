@@ -121,3 +121,11 @@ def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert nc.near_copies(empty).collect() == []
     assert nc.without_near_copies(empty).collect() == []
+
+
+def test_rows_that_share_an_id_or_lack_one_are_judged_by_their_texts(spark):
+    """Every group keeps a document, although ids repeat or are missing."""
+    first, second, third, fourth = ("one small red fox ran off", "seven grey seas lay still", "nobody counts old wooden spoons", "late trains wait for rain")
+    rows = [(3, first), (5, first), (5, second), (5, second), (9, second), (None, third), (None, third), (None, fourth), (None, None), (None, None)]
+    kept = nc.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(3, first), (5, second), (None, third), (None, fourth), (None, None)], key=repr)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docsnap.functions import rules
 from docsnap.operators import cleaning
+from docsnap.session import scratch_folder
 from docsnap.sources.tables import listing_history, staged_rows
 
 UNIFIED_SNAPSHOT_TS = "2026-01-05 12:00:00"
@@ -235,10 +236,12 @@ def parsed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_timestamps(staged_rows(spark, data_dir))
 
 
-def loadable_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows with a usable practitioner id; the others are returned
-    by :func:`docsnap.operators.cleaning.split_loadable` for quarantine."""
-    kept, _ = cleaning.split_loadable(staged_rows(spark, data_dir))
+def loadable_staged_rows(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Staged rows with a usable practitioner id.  The others are added, with
+    the reason, to the Parquet folder ``quarantine`` (by default a new one under
+    the checkpoint root)."""
+    kept, rejected = cleaning.split_loadable(staged_rows(spark, data_dir))
+    rejected.write.mode("append").parquet(quarantine or scratch_folder(spark, "quarantine"))
     return kept
 
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from docsnap.functions import rules
 from docsnap.functions.values import ntz_literal
 from docsnap.operators import cleaning, dimensions, directory
+from docsnap.plans.cleaning_reports import loadable_staged_rows
 from docsnap.session import checkpoint_root, scratch_folder
 from docsnap.sources import responses as rs
 from docsnap.sources import sinks
-from docsnap.sources.tables import crawl_runs, listing_history, responses, staged_rows
+from docsnap.sources.tables import crawl_runs, listing_history, responses
 from docsnap.streaming.batches import path_exists
 
 STAGED_SNAPSHOT_TS = "2026-01-05 12:00:00"
@@ -45,9 +46,9 @@ def clean_records(spark: SparkSession, data_dir: str, raw: DataFrame,
 
 
 def cleaned_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full cleaning chain over loadable staged rows."""
-    kept, _ = cleaning.split_loadable(staged_rows(spark, data_dir))
-    return clean_records(spark, data_dir, kept)
+    """The full cleaning chain over loadable staged rows; the others go to a
+    quarantine under the checkpoint root."""
+    return clean_records(spark, data_dir, loadable_staged_rows(spark, data_dir))
 
 
 def build_snapshot(spark: SparkSession, data_dir: str, raw: DataFrame, history: DataFrame,
@@ -75,8 +76,7 @@ def load_from_staged(spark: SparkSession, data_dir: str, history_path: str,
     folder holds.
     """
     history = listing_history(spark, data_dir)
-    kept, rejected = cleaning.split_loadable(staged_rows(spark, data_dir))
-    rejected.write.mode("overwrite").parquet(f"{history_path.rstrip('/')}_quarantine")
+    kept = loadable_staged_rows(spark, data_dir, f"{history_path.rstrip('/')}_quarantine")
     snapshot = build_snapshot(spark, data_dir, kept, history, F.lit(snapshot_ts))
     require_rows(snapshot)
     sinks.append_snapshot(snapshot, history_path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docsnap.operators import cleaning, dimensions
 from docsnap.plans import load_reports as ld
+from docsnap.plans.cleaning_reports import loadable_staged_rows
 from docsnap.schemas import LISTING_COLUMNS
 from docsnap.sources import sinks
 from docsnap.sources.tables import listing_history, staged_rows
@@ -80,3 +81,12 @@ def test_redo_loads_replaces_only_listed_platforms(spark, small_dir, tmp_path):
     for r in result:
         if r.done:
             assert after.get((r.run_ts, r.platform.lower()), 0) == r.reloaded_rows
+
+
+def test_staged_rows_without_an_id_are_quarantined(spark, odd_dir, tmp_path):
+    folder = str(tmp_path / "quarantine")
+    kept = loadable_staged_rows(spark, odd_dir, folder)
+    rejected = spark.read.parquet(folder)
+    assert kept.count() + rejected.count() == staged_rows(spark, odd_dir).count()
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"null_practitioner_id", "blank_practitioner_id"}
+    assert not rejected.isEmpty()

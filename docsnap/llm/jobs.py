@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsnap.llm.divergence import source_divergence
 from docsnap.llm.main_text import extracted
 from docsnap.llm.mixing import mixing_plan
 from docsnap.llm.near_copies import near_copies
 from docsnap.llm.neighbours import nearest
 from docsnap.llm.personal_data import personal_spans
 from docsnap.llm.quality import quality_scores
+from docsnap.llm.search import ranked_documents
 from docsnap.llm.tokens import token_digests
+from docsnap.llm.toxicity import toxicity_scores
 from docsnap.llm.warc import archived_pages
 from docsnap.sources.tables import table_path
 
@@ -62,3 +65,18 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from votes and labels."""
+    return toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in the words they use."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -16,6 +16,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 HEAVY_SHARE = 0.001
 
 
+# Translation tables for UTF-8 text that lower ASCII letters and turn all other
+# ASCII characters into spaces; the second keeps digits as well.  Characters
+# outside ASCII stay as they are.
+LETTERS = bytes(c if c > 127 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
+LETTERS_AND_DIGITS = bytes(c if 48 <= c <= 57 else LETTERS[c] for c in range(256))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once into the shared checkpoint folder and read it back.
 

@@ -5,7 +5,7 @@ words or a pattern, and votes when the text holds it often enough.  Some voters
 come from a short lexicon; most are found by comparing labelled toxic texts with
 labelled clean ones.  A generative model of the votes then works out, over all
 documents, how often each voter votes in toxic and in clean texts, and which
-voters merely repeat one another, so that these count less.  A linear classifier
+voters merely repeat others, so that these do not count.  A linear classifier
 is trained on the probabilities that this label model gives.  It sees more words
 than the voters do, which is how it learns of words that no voter knows.
 """
@@ -128,8 +128,8 @@ def with_signs(docs: DataFrame, names: list[str]) -> DataFrame:
 
 
 class LabelModel:
-    """How often each voter votes in toxic and in clean texts, and how far its
-    votes repeat those of others.
+    """How often each voter votes in toxic and in clean texts, and which voters
+    count: of several whose votes go together, only the first.
 
     A voter that does not vote abstains, which says nothing: texts of one
     language never hold the insults of another.  Only where all others abstain,
@@ -139,7 +139,7 @@ class LabelModel:
         self.names = [*voters, ""]
         self.start = np.array([*voters.values(), (0.05, 0.9)]).T
         self.toxic, self.clean = self.start
-        self.repeats = np.ones(len(self.names))
+        self.counts = np.ones(len(self.names), bool)
         self.prior = 0.1
 
     def votes(self) -> Column:
@@ -149,7 +149,7 @@ class LabelModel:
 
     def posterior(self) -> Column:
         """The probability that a text with the column ``signs`` is toxic."""
-        evidence = np.log(self.toxic / self.clean) / self.repeats
+        evidence = np.log(self.toxic / self.clean) * self.counts
         weights = F.create_map(*[F.lit(v) for name, w in zip(self.names, evidence, strict=True) for v in (name, float(w))])
         start = float(np.log(self.prior / (1 - self.prior)))
         return 1 / (1 + F.exp(-F.aggregate(self.votes(), F.lit(start), lambda done, vote: done + weights[vote])))
@@ -167,15 +167,14 @@ class LabelModel:
             joint = np.zeros((2, len(number), len(number)))
             for row in sums.collect():  # at most a row for each two voters
                 joint[:, number[row.one], number[row.two]] = row.toxic, row.clean
-            self.prior = float(np.clip(toxic / total, 1e-4, 0.5))
+            self.prior = float(np.clip((toxic + 0.1 * PRIOR_TEXTS) / (total + PRIOR_TEXTS), 1e-4, 0.5))
             self.toxic, self.clean = ((np.diag(both) + PRIOR_TEXTS * start) / (size + PRIOR_TEXTS)
                                       for both, start, size in zip(joint, self.start, (toxic, total - toxic), strict=True))
-            together = joint[0] / toxic
-            rate = np.diag(together)
+            together, rate = joint[0] / toxic, np.diag(joint[0]) / toxic
             spread = np.sqrt(rate * (1 - rate)) + 1e-6
-            correlation = (together - np.outer(rate, rate)) / np.outer(spread, spread)
-            np.fill_diagonal(correlation, 0)
-            self.repeats = 1 + np.where(correlation > REPEATING, correlation, 0).sum(1)
+            repeating = (together - np.outer(rate, rate)) / np.outer(spread, spread) > REPEATING
+            for i in range(len(rate)):
+                self.counts[i] = not (repeating[i, :i] & self.counts[:i]).any()
         return self
 
 

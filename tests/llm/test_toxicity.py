@@ -50,9 +50,11 @@ def test_held_out_labels_are_never_used(spark):
 
 
 def test_without_labels_the_lexicon_votes_and_no_rows_give_none(spark):
-    docs = spark.createDataFrame([(i, "what a stupid idiot" if i < 5 else "a fine day") for i in range(60)], "doc_id bigint, text string")
+    rng = random.Random(2)
+    insult = lambda: " ".join(rng.sample(["stupid", "idiot", "scum", "loser", "moron"], 2))
+    docs = spark.createDataFrame([(i, f"what a {insult()}" if i < 30 else "a fine day") for i in range(300)], "doc_id bigint, text string")
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
-    assert {r.doc_id for r in toxicity_scores(docs, none).where("predicted = 1").collect()} == set(range(5))
+    assert {r.doc_id for r in toxicity_scores(docs, none).where("predicted = 1").collect()} == set(range(30))
     assert toxicity_scores(docs.limit(0), none).count() == 0
 
 
@@ -66,7 +68,7 @@ def test_label_model_finds_accuracies_and_repeats(spark):
         rows.append((signs + ["copy"] * ("good" in signs), 1))
     patterns = spark.createDataFrame(rows, "signs array<string>, n int").groupBy("signs").agg(F.sum("n").alias("n"))
     model = LabelModel({name: (0.3, 0.05) for name in [*rates, "copy"]}).fit(patterns)
-    found = dict(zip(model.names, zip(model.toxic, model.clean, model.repeats, strict=True), strict=True))
+    found = dict(zip(model.names, zip(model.toxic, model.clean, model.counts, strict=True), strict=True))
     assert found["good"][0] > found["fair"][0] > found["weak"][0] > 0.3
     assert found["good"][1] < found["fair"][1] < found["weak"][1] < 0.2
-    assert found["good"][2] > 1.8 and found["copy"][2] > 1.8 and found["fair"][2] < 1.2
+    assert [found[name][2] for name in ("good", "fair", "weak", "copy")] == [True, True, True, False]

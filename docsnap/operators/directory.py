@@ -161,17 +161,5 @@ def conform(cleaned: DataFrame, known_ids: DataFrame, snapshot_ts: Column) -> Da
         *[c for c in cleaned.columns if c not in DIMENSIONS],
         *[label(c).alias(c) for c in DIMENSIONS],
     )
-    wanted = labelled.select(
-        F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("label")) for d in DIMENSIONS])).alias("x")
-    ).select("x.dimension", "x.label")
-    # One small table of ids for every distinct (dimension, label), stored
-    # once and broadcast to the five lookups.
-    ids = dimensions.assign_ids(wanted, known_ids).checkpoint()
-    out = labelled
-    for d in DIMENSIONS:
-        side = ids.where(F.col("dimension") == d).select(F.col("label").alias(f"_{d}_l"), F.col("id").alias(f"_{d}_id"))
-        out = out.join(side, out[d] == side[f"_{d}_l"], "left")
-        out = out.withColumn(d, F.struct(F.col(f"_{d}_id").alias("id"), F.col(d).alias("label"))).drop(
-            f"_{d}_l", f"_{d}_id"
-        )
+    out = dimensions.with_ids(labelled, known_ids)
     return out.withColumn("snapshot_ts", snapshot_ts.cast("timestamp_ntz")).select(*LISTING_COLUMNS)

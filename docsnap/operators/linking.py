@@ -4,10 +4,12 @@ Listings (platform id, practitioner id) are linked when any of their rows
 share a phone number or an email; persons are the connected components.
 The graph is bipartite (listing - contact), so a contact shared by millions
 of listings costs one row per listing, never one per pair.  Components are
-found by min-label propagation: every listing starts with its own label,
-each round a contact takes the least label of its listings and a listing
-the least label of its contacts, and a pointer-jumping step lets a label
-skip to the label of its own listing.  Rounds stop when no label changes;
+found by passing on the least label: every listing starts with its own label,
+and in each round a contact takes the least label of its listings.  A listing
+takes the least label of its contacts and hands it to the listing that its
+old label names, so whole groups join at once and long chains take few rounds;
+then every label skips to the label of its own listing.  Rounds stop when no
+label changes;
 each round's labels are checkpointed to the shared checkpoint folder so the
 plan does not grow with the number of rounds and survives lost executors.
 """
@@ -18,17 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsnap.functions.text import py_strip
+from docsnap.operators.dimensions import PLACEHOLDER
 from docsnap.operators.snapshots import latest_snapshot
+from docsnap.schemas import LISTING_COLUMNS
 from docsnap.session import checkpoint_root
 
 
-def contacts(snapshot: DataFrame) -> DataFrame:
-    """(node, contact) pairs: each non-blank trimmed phone of ', '-joined
-    phones, and the trimmed lower-cased email."""
+def contacts(snapshot: DataFrame, separator: str = ", ") -> DataFrame:
+    """(node, contact) pairs: each non-blank trimmed phone between separators,
+    and the trimmed lower-cased email."""
     node = F.concat_ws("|", F.col("platform.id"), F.col("practitioner_id"))
     phones = snapshot.select(
         node.alias("node"),
-        F.explode(F.split(F.coalesce(F.col("phone"), F.lit("")), ", ")).alias("c"),
+        F.explode(F.split(F.coalesce(F.col("phone"), F.lit("")), separator)).alias("c"),
     ).select("node", py_strip(F.col("c")).alias("contact"))
     emails = snapshot.select(
         node.alias("node"), F.lower(py_strip(F.col("email"))).alias("contact")
@@ -52,10 +56,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         contact_label = edges.join(labels, "node").groupBy("contact").agg(F.min("label").alias("cl"))
         via_contacts = edges.join(contact_label, "contact").groupBy("node").agg(F.min("cl").alias("nl"))
-        step = labels.join(via_contacts, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        seen = labels.join(via_contacts, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("nl", "label")).alias("seen")
         )
-        step = step.checkpoint()
+        hooks = seen.groupBy("label").agg(F.min("seen").alias("hook")).select(F.col("label").alias("node"), "hook")
+        step = seen.join(hooks, "node", "left").select(
+            "node", F.least("seen", F.coalesce("hook", "seen")).alias("label")
+        ).checkpoint()
         jumped = step.alias("a").join(
             step.select(F.col("node").alias("_n"), F.col("label").alias("_jl")),
             F.col("a.label") == F.col("_n"), "left",
@@ -92,3 +99,43 @@ def persons_by_platform_count(linked: DataFrame) -> DataFrame:
     return per_person.groupBy(F.col("platforms").cast("int").alias("platforms")).agg(
         F.count(F.lit(1)).cast("bigint").alias("persons")
     )
+
+
+def last_listing_states(history: DataFrame) -> DataFrame:
+    """Every listing ever stored with its row in the newest snapshot that has
+    it, whatever its status; of several rows the greatest."""
+    newest = history.groupBy(F.col("platform.id").alias("_platform"), "practitioner_id").agg(
+        F.max(F.struct("snapshot_ts", F.struct(*LISTING_COLUMNS).alias("row"))).alias("newest"))
+    return newest.select("newest.row.*")
+
+
+def person_directory(history: DataFrame) -> DataFrame:
+    """One record per presumed person over everything ever stored.
+
+    Listings that share a phone number or an email, directly or through others,
+    are one person.  Their last states are merged: person (the least
+    'platform|practitioner' key), listings, full_name (that of the newest
+    listing), and the distinct platforms, phones, emails, cities and
+    specialties, sorted and joined by '|'.  Values are reduced to distinct ones
+    before they are gathered, so a contact that many listings share costs one
+    value."""
+    checkpoint_root(history.sparkSession)
+    states = last_listing_states(history).withColumn("node", F.concat_ws("|", "platform.id", "practitioner_id")).checkpoint()
+    reached = contacts(states, separator=",")
+    persons = connected_components(states.select("node"), reached).withColumnRenamed("label", "person")
+    size = persons.groupBy("person").agg(F.count(F.lit(1)).alias("listings"))
+
+    kept = lambda column: F.when(F.col(column) != PLACEHOLDER, F.col(column))
+    labels = F.array(*[F.struct(F.lit(name).alias("kind"), kept(f"{column}.label").alias("value"))
+                       for name, column in (("platforms", "platform"), ("cities", "city"), ("specialties", "specialty"))])
+    kinds = F.when(F.col("contact").startswith("tel:"), "phones").otherwise("emails")
+    found = states.select("node", F.inline(labels)).where("value is not null").unionByName(
+        reached.select("node", kinds.alias("kind"), F.regexp_replace("contact", "^[a-z]+:", "").alias("value")))
+    distinct = found.join(persons, "node").select("person", "kind", "value").distinct()
+    merged = distinct.groupBy("person").pivot("kind", ["platforms", "phones", "emails", "cities", "specialties"]).agg(
+        F.array_join(F.array_sort(F.collect_list("value")), "|"))
+    names = states.join(persons, "node").groupBy("person").agg(
+        F.max(F.struct("snapshot_ts", F.concat_ws(" ", "first_name", "last_name").alias("full_name"))).alias("newest"))
+    whole = size.join(names, "person").join(merged, "person", "left")
+    return whole.select("person", "listings", F.col("newest.full_name").alias("full_name"), *[
+        F.coalesce(name, F.lit("")).alias(name) for name in ("platforms", "phones", "emails", "cities", "specialties")])

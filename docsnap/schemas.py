@@ -161,6 +161,7 @@ CRAWL_RUNS = StructType(
 TABLE_SCHEMAS = {
     "listing_history": LISTING,
     "responses": RESPONSES,
+    "archived_responses": RESPONSES,
     "staged_rows": STAGED_ROWS,
     "specialty_rules": SPECIALTY_RULES,
     "city_rules": CITY_RULES,

@@ -32,6 +32,11 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "responses")
 
 
+def archived_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed HTTP responses of runs whose load was interrupted."""
+    return read_table(spark, data_dir, "archived_responses")
+
+
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged spreadsheet rows."""
     return read_table(spark, data_dir, "staged_rows")

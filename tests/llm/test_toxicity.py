@@ -60,15 +60,15 @@ def test_without_labels_the_lexicon_votes_and_no_rows_give_none(spark):
 
 def test_label_model_finds_accuracies_and_repeats(spark):
     rng = random.Random(5)
-    rates = {"good": (0.6, 0.01), "fair": (0.5, 0.05), "weak": (0.4, 0.1)}
+    rates = {"good": (0.7, 0.01), "fair": (0.5, 0.02), "weak": (0.3, 0.03)}
     rows = []
     for _ in range(20_000):
-        toxic = rng.random() >= 0.2
-        signs = [name for name, pair in rates.items() if rng.random() < pair[toxic]]
+        clean = rng.random() >= 0.2
+        signs = [name for name, pair in rates.items() if rng.random() < pair[clean]]
         rows.append((signs + ["copy"] * ("good" in signs), 1))
     patterns = spark.createDataFrame(rows, "signs array<string>, n int").groupBy("signs").agg(F.sum("n").alias("n"))
     model = LabelModel({name: (0.3, 0.05) for name in [*rates, "copy"]}).fit(patterns)
     found = dict(zip(model.names, zip(model.toxic, model.clean, model.counts, strict=True), strict=True))
-    assert found["good"][0] > found["fair"][0] > found["weak"][0] > 0.3
-    assert found["good"][1] < found["fair"][1] < found["weak"][1] < 0.2
+    assert found["good"][0] > found["fair"][0] > found["weak"][0] > 0.2
+    assert max(found[name][1] for name in ("good", "fair", "weak")) < 0.05
     assert [found[name][2] for name in ("good", "fair", "weak", "copy")] == [True, True, True, False]

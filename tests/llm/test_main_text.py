@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from docsnap.llm.main_text import extracted, main_text
 
 PROSE = "The boat is on the river and it was there for most of the day, as they had said it would be. "
@@ -17,7 +19,7 @@ def test_article_without_its_surroundings():
     <aside><p>{PROSE}</p></aside><section id="comments"><p>{PROSE}</p></section><p>End.</p></article>
     <div id=sidebar><p>{PROSE}</p></div><footer>&copy; {PROSE}</footer></body></html>"""
     assert main_text(page).split("\n") == [
-        "Fish & chips", "A short one here.", PROSE.strip(), "été <b> &", "One", "Two", "End."]
+        "Fish & chips", "A short one here.", PROSE.strip(), "été <b> &", "One", "Two", "Linked elsewhere", "End."]
 
 
 def test_short_blocks_follow_their_neighbours():
@@ -33,6 +35,30 @@ def test_broken_pages():
     assert main_text("<div>" * 3000 + f"<p>{PROSE}") == PROSE.strip()
 
 
+def test_names_that_only_contain_a_word_for_side_parts():
+    for name in ("has-sidebar", "content no-sidebar", "sidebar-layout-off"):
+        assert main_text(f'<div class="{name}"><article><p>{PROSE}</p></article></div>') == PROSE.strip()
+    assert main_text(f'<article><p class="related-work">Earlier work.</p><div class="related-posts"><p>{PROSE}</div><p>End.</article>') == "Earlier work.\nEnd."
+    assert main_text(f'<div id="comments"><article><p>{PROSE}</p></article></div>') == ""
+
+
+def test_links_inside_the_article_are_kept():
+    page = f'<article><h1><a href="/x">A linked heading</a></h1><p>{PROSE}<ul><li><a href="/s">A source</a></ul><p><a href="/t">&#67;&#97;&#116;s and dogs</a></article>'
+    assert main_text(page) == f"A linked heading\n{PROSE.strip()}\nA source\nCats and dogs"
+
+
+def test_references_are_decoded_within_their_piece_of_text():
+    assert main_text(f"<article><p>{PROSE}<p>&<b>lt;</b> &amp;lt;</article>") == f"{PROSE.strip()}\n&lt; &lt;"
+
+
+def test_long_pages_without_tag_ends_take_no_more_than_their_length():
+    for piece in ("<a ", "prose with a <b and c <d ", "<a '", "<svg>", "<script>x</script ", "<a 'x> "):
+        start = time.process_time()
+        main_text(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - start < 10
+    assert main_text(f"<article><p>{PROSE}a <b and c <d") == f"{PROSE}a <b and c <d"
+
+
 def test_column_with_nulls(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, f"<p>{PROSE}")], "page_id long, html string")
     assert [r.t for r in pages.orderBy("page_id").select(extracted(pages.html).alias("t")).collect()] == ["", "", PROSE.strip()]

@@ -35,30 +35,38 @@ PARTS = {
 # Any token of 6 to 40 letters, digits, hyphens and underscores with four digits.
 IDENTIFIER = r"(?<![^\x20\x09-\x0D(\"'])(?=(?:[A-Za-z_-]*+[0-9]){4})[A-Za-z0-9_-]{6,40}(?![A-Za-z0-9_@=/+-])"
 OCTETS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
-# The two words before an entity, within so many characters.
-CONTEXT = r"(?:^|[\x20\x09-\x0D])([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$"
-REACH = 80
+# The two words before an entity.  They are looked for in so many characters
+# before it, and in more where those do not hold both words whole.
+CONTEXT = r"[\x20\x09-\x0D]([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$"
+REACHES = [80, 2_000, 1 << 30]
+# Spans, and the characters of a new text, are gathered in parts of this size,
+# so that adding one copies no more than a part.
+SPANS_HELD, TEXT_HELD = 200, 10_000
 ROUNDS = 2
 LEAST_ENTITIES = 3
 LEAST_SHARE = 0.5
 NO_SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 
 
-def matches(text: Column, kind: str, number: int, pattern: str) -> Column:
-    """Spans of all matches of a pattern, by summing the lengths of the matches
-    and of the text between them."""
+def matches(text: Column, kind: str, number: int, pattern: str, valid=lambda span: F.lit(True)) -> Column:
+    """Spans of the valid matches of a pattern, by summing the lengths of all
+    matches and of the text between them."""
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(found, between, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans"))
+    pieces = F.zip_with(found, between, lambda value, gap: F.struct(
+        value.alias("value"), F.length(gap).alias("gap"), F.length(value).alias("size"), valid({"value": value}).alias("valid")))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans"), F.array().cast(f"array<{NO_SPANS}>").alias("parts"))
 
     def add(done: Column, piece: Column) -> Column:
         begins = done["at"] + piece["gap"]
-        ends = begins + F.length(piece["value"])
-        span = F.struct(begins.alias("start"), F.lit(number).alias("kind_no"), ends.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        return F.struct(ends.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        ends = begins + piece["size"]
+        span = F.array(F.struct(begins.alias("start"), F.lit(number).alias("kind_no"), ends.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value")))
+        full = piece["valid"] & (F.size(done["spans"]) >= SPANS_HELD)
+        spans = F.when(full, span).when(piece["valid"], F.concat(done["spans"], span)).otherwise(done["spans"])
+        parts = F.when(full, F.concat(done["parts"], F.array(done["spans"]))).otherwise(done["parts"])
+        return F.struct(ends.alias("at"), spans.alias("spans"), parts.alias("parts"))
 
-    return F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), start, add)["spans"]
+    return F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), start, add, lambda s: F.concat(F.flatten(s["parts"]), s["spans"]))
 
 
 def _valid(kind: str):
@@ -73,8 +81,10 @@ def _valid(kind: str):
 
 
 def _apart(spans: Column, others: str) -> Column:
-    """The spans that overlap none of the column ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    """The spans that overlap none of the column ``others``, which is bound to a
+    variable so that it is worked out once and not for every span."""
+    overlap = lambda s, o: (o["start"] < s["end"]) & (s["start"] < o["end"])
+    return F.transform(F.array(others), lambda known: F.filter(spans, lambda s: ~F.exists(known, lambda o: overlap(s, o))))[0]
 
 
 def with_known_spans(docs: DataFrame) -> DataFrame:
@@ -83,10 +93,10 @@ def with_known_spans(docs: DataFrame) -> DataFrame:
     rows = docs.withColumn("_text", F.coalesce("text", F.lit("")))
     text, none = F.col("_text"), F.array().cast(NO_SPANS)
     hints = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike(r"[0-9][\x20-]?[0-9]"), "phone": text.contains("+")}
-    spans = [F.when(hints[kind], F.filter(matches(text, kind, i, pattern), _valid(kind))).otherwise(none)
+    spans = [F.when(hints[kind], matches(text, kind, i, pattern, _valid(kind))).otherwise(none)
              for i, (kind, pattern) in enumerate(FORMS.items())]
     rows = rows.withColumn("_known", F.array_sort(F.concat(*spans)))
-    parts = [F.when(hints[kind], F.filter(matches(text, "identifier", len(FORMS), pattern), _valid(kind))).otherwise(none)
+    parts = [F.when(hints[kind], matches(text, "identifier", len(FORMS), pattern, _valid(kind))).otherwise(none)
              for kind, pattern in PARTS.items()]
     return rows.withColumn("_parts", _apart(F.concat(*parts), "_known"))
 
@@ -100,10 +110,14 @@ def annotated(docs: DataFrame) -> DataFrame:
     possible = F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), "identifier", len(FORMS), IDENTIFIER)).otherwise(F.array().cast(NO_SPANS))
     rows = rows.withColumn("possible", _apart(possible, "all"))
 
+    def context(span: Column, reach: int) -> Column:
+        begin = F.greatest(F.lit(0), span["start"] - reach)
+        before = F.lower(F.concat(F.when(begin == 0, " ").otherwise(""), F.substring("text", begin + 1, span["start"] - begin)))
+        word = lambda i: F.regexp_extract(before, CONTEXT, i)
+        return F.when(word(1) != "", F.xxhash64(word(1), word(2)))
+
     def placed(span: Column) -> Column:
-        before = F.substring("text", F.greatest(F.lit(1), span["start"] - REACH + 1), F.least(F.lit(REACH), span["start"]))
-        word = lambda i: F.nullif(F.regexp_extract(F.lower(before), CONTEXT, i), F.lit(""))
-        return F.struct(F.when(word(1).isNotNull(), F.xxhash64(word(1), word(2))).alias("context"), span.alias("span"))
+        return F.struct(F.coalesce(*[context(span, reach) for reach in REACHES]).alias("context"), span.alias("span"))
 
     return stored(rows.select("doc_id", "key", "known", "parts", F.transform(F.concat("known", "possible"), placed).alias("entities")), "personal")
 
@@ -167,15 +181,17 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; spans
     that overlap are replaced together, under the name of the first."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"), F.array().cast("array<string>").alias("parts"))
 
     def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        new = F.concat(so_far["done"], gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= so_far["at"], new).otherwise(so_far["done"]).alias("done"))
-
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+        new = F.concat(F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        apart, full = span["start"] >= so_far["at"], F.length(so_far["done"]) >= TEXT_HELD
+        done = F.when(apart & full, new).when(apart, F.concat(so_far["done"], new)).otherwise(so_far["done"])
+        parts = F.when(apart & full, F.concat(so_far["parts"], F.array(so_far["done"]))).otherwise(so_far["parts"])
+        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), done.alias("done"), parts.alias("parts"))
+
+    return F.aggregate(spans, start, step, lambda s: F.concat(
+        F.array_join(s["parts"], ""), s["done"], F.substring(text, s["at"] + 1, F.length(text))))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:

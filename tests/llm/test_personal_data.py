@@ -71,3 +71,21 @@ def test_masking_everywhere(spark):
     # Two numbers side by side are neither a card nor a telephone number as a whole.
     assert (6, "<IDENTIFIER> <IDENTIFIER> +12345 <PHONE>).") in got
     assert pd.without_personal_data(docs.limit(0)).collect() == []
+
+
+def test_long_texts_of_numbers_and_long_words_before_them(spark):
+    # Made-up numbers; few of them are valid cards.
+    rows = [(1, " ".join(str(10**14 + i * 7) for i in range(2_000))), (2, " ".join(f"a{i}@b.example" for i in range(1_000)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in pd.personal_spans(docs).collect()}
+    assert found[2].n_email == 1_000 and found[2].spans.count("email") == 1_000
+    masked = {r.doc_id: r.text for r in pd.without_personal_data(docs).collect()}
+    assert masked[2] == " ".join(["<EMAIL>"] * 1_000)
+
+
+def test_contexts_of_long_words(spark):
+    # Made-up badges after a word longer than any window of characters.
+    long_word = "w" * 3_000
+    rows = [(i, f"{long_word}{'x' * (i % 2)} badge {'a@b' + str(i) + '.example' if i < 8 else f'ZK-{4000 + i}'}") for i in range(10)]
+    found = {r.doc_id: r.n_identifier for r in pd.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: int(i >= 8) for i in range(10)}

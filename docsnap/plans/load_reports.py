@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsnap.functions import rules
+from docsnap.functions.text import is_blank
 from docsnap.functions.values import ntz_literal
 from docsnap.operators import cleaning, dimensions, directory
 from docsnap.plans.cleaning_reports import loadable_staged_rows
 from docsnap.session import checkpoint_root, scratch_folder
 from docsnap.sources import responses as rs
 from docsnap.sources import sinks
-from docsnap.sources.tables import crawl_runs, listing_history, responses
+from docsnap.sources.tables import archived_responses, crawl_runs, listing_history, responses
 from docsnap.streaming.batches import path_exists
 
 STAGED_SNAPSHOT_TS = "2026-01-05 12:00:00"
@@ -164,18 +165,20 @@ from r left join s on s.snapshot_ts = r.run_ts and s.p = lower(r.platform)
 """
 
 
-def redo_loads(spark: SparkSession, data_dir: str, history_path: str, pending: DataFrame) -> DataFrame:
+def redo_loads(spark: SparkSession, data_dir: str, history_path: str, pending: DataFrame,
+               landed_responses: DataFrame | None = None) -> DataFrame:
     """Redo the pending (run, platform) loads into ``history_path``.
 
     For each pending run the platforms listed for it are loaded afresh from
-    the run's landed responses; the run's stored rows of other platforms are
-    kept, and the snapshot partition is replaced as a whole.  Loads already
-    done are untouched, and a run whose responses were never landed is left
-    as it is.  The pending list is a control table (one row per run and
+    the run's landed responses (by default those in ``data_dir``); the run's
+    stored rows of other platforms are kept, and the snapshot partition is
+    replaced as a whole.  Cards without an id go to a quarantine beside the
+    history.  Loads already done are untouched, and a run and platform whose
+    responses never landed, or hold no card to load, is left as it is.  The pending list is a control table (one row per run and
     platform), so it is read to the driver; each run is then one Spark load.
     Returns (run_ts, platform, reloaded_rows, done) per pending load."""
 
-    resp = responses(spark, data_dir)
+    resp = responses(spark, data_dir) if landed_responses is None else landed_responses
     landed = resp.select("run_ts", F.lower("platform").alias("_p"), F.lit(True).alias("landed")).distinct()
     todo = pending.withColumn("_p", F.lower("platform")).join(landed, ["run_ts", "_p"], "left").select(
         "run_ts", "platform", "scope", F.coalesce("landed", F.lit(False)).alias("landed")).collect()
@@ -193,16 +196,16 @@ def redo_loads(spark: SparkSession, data_dir: str, history_path: str, pending: D
         raw = rs.directory_records(run_resp).withColumn(
             "_keep_all", F.substring_index("sheet", "_raw_", 1).isin(full)
         ).drop("run_ts").checkpoint()
-        fresh = build_snapshot(spark, data_dir, raw, history, ntz_literal(run_ts))
-        if path_exists(spark, history_path):
+        usable, rejected = cleaning.split_loadable(raw)
+        rejected.write.mode("append").parquet(f"{history_path.rstrip('/')}_quarantine")
+        fresh = build_snapshot(spark, data_dir, usable, history, ntz_literal(run_ts)).checkpoint()
+        counts = {r.p: r["count"] for r in fresh.groupBy(F.lower("platform.label").alias("p")).count().collect()}
+        if counts and path_exists(spark, history_path):
             kept = sinks.read_history(spark, history_path).where(
-                (F.col("snapshot_ts") == ntz_literal(run_ts)) & ~F.lower("platform.label").isin(platforms)
+                (F.col("snapshot_ts") == ntz_literal(run_ts)) & ~F.lower("platform.label").isin(list(counts))
             )
-            fresh = kept.unionByName(fresh)
-        fresh = fresh.checkpoint()
+            fresh = kept.unionByName(fresh).checkpoint()
         sinks.append_snapshot(fresh, history_path)
-        counts = {r.p: r.n for r in fresh.groupBy(F.lower("platform.label").alias("p")).count()
-                  .withColumnRenamed("count", "n").collect()}
         results += [(run_ts, r.platform, counts.get(r.platform.lower(), 0), True) for r in rows]
     for row in todo:
         if not row.landed:
@@ -211,3 +214,45 @@ def redo_loads(spark: SparkSession, data_dir: str, history_path: str, pending: D
         results, "run_ts timestamp_ntz, platform string, reloaded_rows bigint, done boolean"
     )
 
+
+def interrupted_runs(runs: DataFrame) -> DataFrame:
+    """The (run_ts, platform) loads left interrupted, with scope 'full' if any
+    launch of the run crawled the platform in full."""
+    launched = runs.groupBy("run_ts", "platform").agg(
+        F.bool_or(F.col("state") == "interrupted").alias("_open"), F.bool_or(F.col("scope") == "full").alias("_full"))
+    return launched.where("_open").select("run_ts", "platform", F.when(F.col("_full"), "full").otherwise("engaged").alias("scope"))
+
+
+def stored_ids(history: DataFrame, flag: str) -> DataFrame:
+    """The listings stored per snapshot and platform (lower-cased label), marked
+    by a true column ``flag``."""
+    return history.where(~is_blank(F.col("practitioner_id"))).select(
+        F.col("snapshot_ts").alias("run_ts"), F.lower("platform.label").alias("_p"), "practitioner_id", F.lit(True).alias(flag)).distinct()
+
+
+def recover_runs(spark: SparkSession, data_dir: str, history_path: str, landed_responses: DataFrame) -> DataFrame:
+    """Complete the snapshots in ``history_path`` that an interrupted load left
+    half stored, from the responses that the run had landed.
+
+    Returns (run_ts, platform, practitioner_id, outcome): a listing is 'added'
+    when only the reload has it, 'dropped' when only the half-stored snapshot
+    had it, else 'replaced'.  A run without any card to load stays as it is and
+    gives no rows; a rerun finds every listing replaced."""
+    checkpoint_root(spark)
+    interrupted = interrupted_runs(crawl_runs(spark, data_dir)).checkpoint()
+    rows = lambda: sinks.read_history(spark, history_path) if path_exists(spark, history_path) else listing_history(spark, data_dir).limit(0)
+    before = stored_ids(rows(), "_before").join(interrupted.select("run_ts").distinct(), "run_ts", "left_semi").checkpoint()
+    reloaded = redo_loads(spark, data_dir, history_path, interrupted, landed_responses).where("reloaded_rows > 0")
+    both = before.join(stored_ids(rows(), "_after"), ["run_ts", "_p", "practitioner_id"], "full")
+    outcome = F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "dropped").otherwise("replaced")
+    loads = reloaded.select("run_ts", "platform", F.lower("platform").alias("_p"))
+    return both.join(loads, ["run_ts", "_p"]).select("run_ts", "platform", "practitioner_id", outcome.alias("outcome"))
+
+
+def recovered_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the half-stored snapshots in a copy of their history partitions,
+    and list what the reload changed."""
+    work = scratch_folder(spark, "history")
+    runs = interrupted_runs(crawl_runs(spark, data_dir)).select(F.col("run_ts").alias("snapshot_ts")).distinct()
+    sinks.append_snapshot(listing_history(spark, data_dir).join(runs, "snapshot_ts", "left_semi"), work)
+    return recover_runs(spark, data_dir, work, archived_responses(spark, data_dir))

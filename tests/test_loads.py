@@ -10,8 +10,10 @@ from docsnap.operators import cleaning, dimensions
 from docsnap.plans import load_reports as ld
 from docsnap.plans.cleaning_reports import loadable_staged_rows
 from docsnap.schemas import LISTING_COLUMNS
+from conftest import rows_of
 from docsnap.sources import sinks
-from docsnap.sources.tables import listing_history, staged_rows
+from docsnap.sources.responses import flatten_docdialy
+from docsnap.sources.tables import archived_responses, crawl_runs, listing_history, staged_rows
 
 
 def test_staged_load_keeps_engaged_rows_and_reuses_ids(spark, small_dir, tmp_path):
@@ -90,3 +92,25 @@ def test_staged_rows_without_an_id_are_quarantined(spark, odd_dir, tmp_path):
     assert kept.count() + rejected.count() == staged_rows(spark, odd_dir).count()
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"null_practitioner_id", "blank_practitioner_id"}
     assert not rejected.isEmpty()
+
+
+def test_interrupted_runs_are_completed_from_their_responses(spark, small_dir, tmp_path):
+    data_dir, folder = small_dir, str(tmp_path / "history")
+    history, archived = listing_history(spark, data_dir), archived_responses(spark, data_dir)
+    runs = [r.run_ts for r in ld.interrupted_runs(crawl_runs(spark, data_dir)).collect()]
+    partial = history.where(F.col("snapshot_ts").isin(runs))
+    sinks.append_snapshot(partial, folder)
+    outcomes = ld.recover_runs(spark, data_dir, folder, archived).collect()
+    platforms = {r.platform for r in outcomes}
+    ids = lambda rows: {(r.snapshot_ts, r.practitioner_id) for r in rows.where(F.col("platform.label").isin(*platforms)).collect() if r.practitioner_id.strip()}
+    named = lambda *kinds: {(r.run_ts, r.practitioner_id) for r in outcomes if r.outcome in kinds}
+    assert platforms == {"Docdialy"} and len(outcomes) == len(named("added", "replaced", "dropped"))
+    stored = sinks.read_history(spark, folder)
+    assert ids(stored) == named("added", "replaced") and ids(partial) == named("replaced", "dropped")
+    cards = flatten_docdialy(archived.where(F.col("run_ts").isin(runs))).where("status in ('Actif', 'Passif')")
+    assert {(r.run_ts, r.practitioner_id) for r in cards.collect() if r.practitioner_id.strip()} == named("added", "replaced")
+    others = ~F.col("platform.label").isin(*platforms)
+    assert rows_of(stored.where(others)) == rows_of(partial.where(others))
+    rows = stored.count()
+    again = ld.recover_runs(spark, data_dir, folder, archived).collect()
+    assert {r.outcome for r in again} == {"replaced"} and sinks.read_history(spark, folder).count() == rows

@@ -26,6 +26,7 @@ PROFILES = {
     "dabadoc": {"id_last_dash_token": True, "hyphens_to_spaces": ["practitioner_id", "status", "civility",
                                                                   "first_name", "last_name"],
                 "null_tokens": ["practitioner_id", "status", "civility", "first_name", "last_name"],
+                "arabic_word": ["practitioner_id", "status", "civility", "first_name", "last_name"],
                 "strip_arabic": [], "strip_hyphens": []},
     "med": {"id_last_dash_token": False, "hyphens_to_spaces": [],
             "null_tokens": ["practitioner_id", "status", "civility", "phone", "whatsapp"],
@@ -54,6 +55,8 @@ def _platform_scrub(df: DataFrame, null_tokens: list[str]) -> DataFrame:
             e = F.col(col)
             if col in prof["hyphens_to_spaces"]:
                 e = F.regexp_replace(e, "-", " ")
+            if col in prof.get("arabic_word", []):
+                e = F.replace(e, F.lit(values.ARABIC_WORD), F.lit("Arabe"))
             if col in prof["strip_arabic"]:
                 e = values.strip_arabic(e, hyphens=col in prof["strip_hyphens"])
             if col in prof["null_tokens"]:

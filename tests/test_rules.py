@@ -224,3 +224,13 @@ def test_timestamps_end_with_the_text(spark):
 
     texts = spark.createDataFrame([("2025-07-01",), ("2025-07-01\n",)], "t string")
     assert [r.v is None for r in texts.select(parse_iso_timestamp(F.col("t")).alias("v")).collect()] == [False, True]
+
+
+def test_dabadoc_names_show_the_arabic_word_for_arabic_as_arabe(spark):
+    from docsnap.functions.values import ARABIC_WORD
+    from docsnap.operators.directory import _platform_scrub
+
+    columns = ["_platform", "practitioner_id", "status", "civility", "first_name", "last_name", "phone", "whatsapp", "email"]
+    rows = [(platform, "1", "Actif", "", f"Nadia {ARABIC_WORD}", "Test", "", "", "") for platform in ("dabadoc", "docdialy")]
+    found = {r._platform: r.first_name for r in _platform_scrub(spark.createDataFrame(rows, columns), ["nan"]).collect()}
+    assert found == {"dabadoc": "Nadia Arabe", "docdialy": f"Nadia {ARABIC_WORD}"}

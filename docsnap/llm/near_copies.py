@@ -102,10 +102,18 @@ def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> D
     """``docs`` with one document of each group of near copies: the one with
     the least doc_id.  Rows that share a doc_id, or have none, are judged by
     their own texts; of rows with the same doc_id and text one stays."""
-    first = _rooted(_hashed(docs, shingle), radius).groupBy("root").agg(F.min("first").alias("first"))
-    kept = stored(first.select("first.doc_id", "first.text_hash"), "kept")
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    hashed = _hashed(docs, shingle)
+    first = _rooted(hashed, radius).groupBy("root").agg(F.min("first").alias("first"))
+    rows = hashed.groupBy(F.struct("doc_id", "text_hash").alias("row")).agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    chosen = first.select(F.struct("first.doc_id", "first.text_hash").alias("row"))
+    kept = stored(chosen.join(rows, "row").select("row.*", "repeated"), "kept")
+
+    def held(part: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(part["doc_id"]) & (F.xxhash64(docs["text"]) == part["text_hash"])
+        return docs.join(part, same, "left_semi")
+
+    # Only the texts of repeated rows are compared and moved for it.
+    return held(kept.where("not repeated")).unionByName(held(kept.where("repeated")).dropDuplicates(["doc_id", "text"]))
 
 
 def fingerprint_links(texts: DataFrame, radius: int) -> DataFrame:

@@ -23,7 +23,9 @@ from docsnap.llm.shared import stored
 
 # The model is fitted on at most so many vectors, whatever the size of the table.
 SAMPLE = 10_000
-PARTS = 16
+# Parts hold about VECTOR_BLOCK vectors each, but there are at least PARTS, and
+# each is learned from at least PART_SAMPLE vectors of the sample.
+PARTS, PART_SAMPLE = 16, 100
 NEIGHBOURS = 10
 HIDDEN = 128
 RECALL = 0.97
@@ -107,11 +109,12 @@ def train_router(vectors: np.ndarray, wanted: np.ndarray, rng: np.random.Generat
     return Router(layers)
 
 
-def fit(sample: np.ndarray, seed: int = 11) -> Router:
-    """Learn the parts from a sample, of which a tenth measures the recall."""
+def fit(sample: np.ndarray, wished: int = PARTS, seed: int = 11) -> Router:
+    """Learn ``wished`` parts, or as many as a sample can teach; a tenth of the
+    sample measures the recall."""
     rng = np.random.default_rng(seed)
     held, points = np.split(sample, [len(sample) // 10])
-    count = min(PARTS, len(points) // 100)
+    count = min(wished, len(points) // PART_SAMPLE)
     if count < 2:
         return Router([np.zeros((sample.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)])
     graph = _near(points, points, NEIGHBOURS + 1)
@@ -130,13 +133,15 @@ def fit(sample: np.ndarray, seed: int = 11) -> Router:
 def fit_on_sample(rows: DataFrame) -> Router:
     """Fit the parts in one task, on at most ``SAMPLE`` of the stored ``rows``
     (vec_id, vector).  A hash of the id chooses them, so reruns agree."""
-    share = min(1.0, 0.95 * SAMPLE / max(1, rows.count()))
+    total = rows.count()
+    wished = max(PARTS, total // VECTOR_BLOCK)
+    share = min(1.0, 0.95 * SAMPLE / max(1, total))
     chosen = F.shiftrightunsigned(F.xxhash64("vec_id"), 1) <= int(share * ((1 << 63) - 1024))
     sample = rows.where(chosen).limit(SAMPLE).coalesce(1).sortWithinPartitions(F.xxhash64("vec_id"), "vec_id")
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = [b.column(0).flatten().to_numpy().reshape(b.num_rows, -1) for b in batches if b.num_rows]
-        router = fit(np.concatenate(points) if points else np.empty((0, 1)))
+        router = fit(np.concatenate(points) if points else np.empty((0, 1)), wished)
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(router)])], names=["router"])
 
     found = sample.select("vector").mapInArrow(learned, "router binary").first()
@@ -185,7 +190,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     asked = indexed.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
     asked = stored(asked.select(F.col("vec_id").alias("query_id"), "vector", F.explode(routed(F.col("vector"), router, router.probes)).alias("part")), "vectors")
     blocks = lambda rows, size: rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
-    # One row per part, of which there are at most PARTS.
+    # One row per part, of which there are at most SAMPLE / PART_SAMPLE.
     counts = F.broadcast(blocks(indexed, VECTOR_BLOCK).join(blocks(asked, QUERY_BLOCK).withColumnRenamed("blocks", "query_blocks"), "part"))
     own = lambda key, count: F.pmod(F.xxhash64(key), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))

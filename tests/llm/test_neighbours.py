@@ -14,9 +14,9 @@ def brute(vectors, query, k=10):
     return [(int(ids[j]), scores[j]) for j in np.lexsort((ids, scores))[:k]]
 
 
-@pytest.mark.parametrize("clusters", [1, 40])
-def test_recall_on_unclustered_and_clustered_vectors(spark, monkeypatch, clusters):
-    monkeypatch.setattr(neighbours, "VECTOR_BLOCK", 100)
+@pytest.mark.parametrize(("clusters", "block"), [(1, 100), (40, 100), (40, 20_000)])
+def test_recall_with_many_and_few_parts(spark, monkeypatch, clusters, block):
+    monkeypatch.setattr(neighbours, "VECTOR_BLOCK", block)
     rng = np.random.default_rng(clusters)
     points = rng.normal(size=(3000, 24)) + 6 * rng.normal(size=(clusters, 24))[rng.integers(0, clusters, 3000)]
     vectors = dict(enumerate(points))

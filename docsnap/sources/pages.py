@@ -1,19 +1,20 @@
 """Extraction of directory cards and profile pages from landed HTML.
 
-The functions here turn one page body into records; ``extract_html`` runs
-one of them over a DataFrame of responses with ``mapInPandas`` so that pages
-are parsed in parallel, in place, without moving their bodies through a
-shuffle.
+The functions here turn one page body into records; ``page_records`` runs the
+right one for each page of a column, so that pages are parsed in parallel, in
+place, without moving their bodies through a shuffle.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from docsnap.sources import html_tree as ht
 
@@ -180,33 +181,25 @@ def dabadoc_profile(body: str) -> dict:
     }
 
 
+# By platform and kind of response.
 PAGE_PARSERS = {
-    "med_cards": (med_cards, True),
-    "med_profile": (med_profile, False),
-    "dabadoc_cards": (dabadoc_cards, True),
-    "dabadoc_profile": (dabadoc_profile, False),
+    "Med listing": med_cards,
+    "Med profile": med_profile,
+    "Dabadoc listing": dabadoc_cards,
+    "Dabadoc profile": dabadoc_profile,
 }
 
 
-def extract_html(pages: DataFrame, parser: str, schema: str) -> DataFrame:
-    """Run a page parser over ``pages`` (response_id, run_ts, page_no, url,
-    body) with ``mapInPandas``; every output row carries the page columns
-    plus the parser's fields.  Broken markup is parsed as far as it goes, as
-    browsers do; an error in a parser stops the job rather than lose a page."""
-    func, many = PAGE_PARSERS[parser]
-    out_fields = [f.strip().split(" ")[0] for f in schema.split(",")]
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                found = func(rec.body)
-                for item in (found if many else [found]):
-                    row = {"response_id": rec.response_id, "run_ts": rec.run_ts,
-                           "page_no": rec.page_no, "url": rec.url}
-                    row.update(item)
-                    rows.append({k: row.get(k) for k in out_fields})
-            yield pd.DataFrame(rows, columns=out_fields)
-
-    cols = pages.select("response_id", "run_ts", "page_no", "url", "body")
-    return cols.mapInPandas(run, schema)
+def page_records(platform: Column, kind: Column, body: Column) -> Column:
+    """The records on each page, as a JSON list; null for responses that are no
+    pages.  Broken markup is parsed as far as it goes, as browsers do; an error
+    in a parser stops the job rather than lose a page."""
+    page = F.concat_ws(" ", platform, kind)
+
+    @F.pandas_udf("string")
+    def parsed(pages: pd.Series, bodies: pd.Series) -> pd.Series:
+        found = [b if b is None else PAGE_PARSERS[p](b) for p, b in zip(pages, bodies, strict=True)]
+        lists = [f if f is None or isinstance(f, list) else [f] for f in found]
+        return pd.Series([x if x is None else json.dumps(x, ensure_ascii=False) for x in lists], dtype=object)
+
+    return parsed(page, F.when(page.isin(list(PAGE_PARSERS)), body))

@@ -5,6 +5,8 @@ is the earliest copy (by ``fetched_at``, then ``response_id``) of its
 (run, url).  The winners are chosen on narrow columns; bodies are only read
 where they are parsed, and parsed records - far smaller than the bodies -
 are matched back to the winners, so bodies never move through a shuffle.
+A job that needs several kinds of records starts from :func:`read_bodies`,
+which reads every body once for all of them.
 
 JSON payloads are parsed with ``try_parse_json`` into variants, which keeps
 the difference between a JSON ``null`` and an absent key and turns a body
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from docsnap.functions.text import is_blank, py_strip
 from docsnap.functions.values import parse_iso_timestamp
 from docsnap.operators.matching import left_join_matchable
+from docsnap.session import scratch_folder
 from docsnap.sources import pages as html_pages
 
 NEVER_LOGGED_IN = "1900-01-01 00:00:00"
@@ -32,10 +35,11 @@ def usable_flag(responses: DataFrame) -> Column:
 
 def counted_ids(responses: DataFrame) -> DataFrame:
     """``response_id`` of every counted response (narrow)."""
-    good = responses.where(usable_flag(responses)).select(
-        "run_ts", "url", F.struct("fetched_at", "response_id").alias("k")
-    )
-    first = good.groupBy("run_ts", "url").agg(F.min("k").alias("k"))
+    return _earliest(responses.where(usable_flag(responses)))
+
+
+def _earliest(usable: DataFrame) -> DataFrame:
+    first = usable.groupBy("run_ts", "url").agg(F.min(F.struct("fetched_at", "response_id")).alias("k"))
     return first.select(F.col("k.response_id").alias("response_id"))
 
 
@@ -65,12 +69,36 @@ def classify(responses: DataFrame) -> DataFrame:
     )
 
 
+def _with_content(responses: DataFrame) -> DataFrame:
+    """Usable responses (copies included) with what their bodies say instead
+    of the bodies: ``records``, the JSON list of the records on an HTML page,
+    and ``payload``, the JSON of the other responses as a variant."""
+    page = F.concat_ws(" ", "platform", "kind").isin(list(html_pages.PAGE_PARSERS))
+    return responses.where(usable_flag(responses)).withColumns({
+        "records": html_pages.page_records(F.col("platform"), F.col("kind"), F.col("body")),
+        "payload": F.try_parse_json(F.when(~page, F.col("body"))),
+    }).drop("body")
+
+
+def read_bodies(responses: DataFrame) -> DataFrame:
+    """The counted responses with what their bodies say instead of the bodies.
+
+    Every body is read and parsed once, and the result is stored in the shared
+    checkpoint folder.  All extractors accept it with ``assume_counted=True``.
+    Copies are dropped afterwards, on the narrow columns of the stored rows."""
+    spark = responses.sparkSession
+    path = scratch_folder(spark, "read_bodies")
+    read = _with_content(responses)
+    read.write.parquet(path)
+    stored = spark.read.schema(read.schema).parquet(path)
+    return stored.join(_earliest(stored), "response_id", "left_semi")
+
+
 def _candidates(responses: DataFrame, platform: str, kinds: list[str]) -> DataFrame:
-    """Status-200 non-blank responses of a platform and kinds (duplicates
+    """Usable responses of a platform and kinds with their content (duplicates
     included; they are dropped after parsing)."""
-    return responses.where(
-        (F.col("platform") == platform) & F.col("kind").isin(kinds)
-    ).where(usable_flag(responses))
+    rows = responses.where((F.col("platform") == platform) & F.col("kind").isin(kinds))
+    return _with_content(rows) if "body" in rows.columns else rows
 
 
 def keep_counted(parsed: DataFrame, responses: DataFrame, assume_counted: bool = False) -> DataFrame:
@@ -95,7 +123,7 @@ def nabady_records(responses: DataFrame, assume_counted: bool = False) -> DataFr
     """Practitioner objects of counted Nabady listing pages with their array
     position; bodies that are not JSON give no rows."""
     pages = _candidates(responses, "Nabady", ["listing"]).select(
-        "response_id", "run_ts", "page_no", F.try_parse_json("body").alias("v")
+        "response_id", "run_ts", "page_no", F.col("payload").alias("v")
     )
     pages = keep_counted(pages.where(F.col("v").isNotNull()), responses, assume_counted)
     items = pages.select(
@@ -206,7 +234,7 @@ def flatten_docdialy(responses: DataFrame, assume_counted: bool = False) -> Data
     """One record per practitioner of counted Docdialy listing pages; the
     membership flag gives Actif, anything else Fictif."""
     pages = _candidates(responses, "Docdialy", ["listing"]).select(
-        "response_id", "run_ts", "page_no", F.try_parse_json("body").alias("v")
+        "response_id", "run_ts", "page_no", F.col("payload").alias("v")
     )
     pages = keep_counted(pages.where(F.col("v").isNotNull()), responses, assume_counted)
     items = pages.select(
@@ -254,7 +282,7 @@ def docdialy_details(responses: DataFrame, assume_counted: bool = False) -> Data
     empty list or ''."""
     payloads = _candidates(responses, "Docdialy", DETAIL_KINDS).where(
         F.col("entity_id").isNotNull()
-    ).select("response_id", "run_ts", "entity_id", "kind", F.try_parse_json("body").alias("v"))
+    ).select("response_id", "run_ts", "entity_id", "kind", F.col("payload").alias("v"))
     payloads = keep_counted(payloads, responses, assume_counted)
     v = F.col("v")
     gender = F.lower(py_strip(F.try_variant_get(v, "$.data.gender", "string")))
@@ -331,36 +359,38 @@ DABADOC_PROFILE_SCHEMA = (
 )
 
 
+PAGE_COLUMNS = ["response_id", "run_ts", "page_no", "url"]
+
+
+def _page_records(responses: DataFrame, platform: str, kind: str, schema: str, assume_counted: bool) -> DataFrame:
+    """One row per record on the counted pages of a platform and kind, with the
+    columns of ``schema``: those of the page, then those of the record."""
+    fields = [f.strip() for f in schema.split(",")]
+    names = [f.split(" ")[0] for f in fields]
+    own = ", ".join(f for f, name in zip(fields, names, strict=True) if name not in PAGE_COLUMNS)
+    pages = _candidates(responses, platform, [kind]).select(*PAGE_COLUMNS, "records")
+    found = pages.select(*PAGE_COLUMNS, F.inline(F.from_json("records", f"array<struct<{own}>>")))
+    return keep_counted(found.select(*names), responses, assume_counted)
+
+
 def med_cards(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """Med listing cards of counted listing pages."""
-    parsed = html_pages.extract_html(
-        _candidates(responses, "Med", ["listing"]), "med_cards", MED_CARD_SCHEMA
-    )
-    return keep_counted(parsed, responses, assume_counted)
+    return _page_records(responses, "Med", "listing", MED_CARD_SCHEMA, assume_counted)
 
 
 def med_profiles(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """Fields of counted Med profile pages."""
-    parsed = html_pages.extract_html(
-        _candidates(responses, "Med", ["profile"]), "med_profile", MED_PROFILE_SCHEMA
-    )
-    return keep_counted(parsed, responses, assume_counted)
+    return _page_records(responses, "Med", "profile", MED_PROFILE_SCHEMA, assume_counted)
 
 
 def dabadoc_cards(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """Dabadoc search cards of counted listing pages."""
-    parsed = html_pages.extract_html(
-        _candidates(responses, "Dabadoc", ["listing"]), "dabadoc_cards", DABADOC_CARD_SCHEMA
-    )
-    return keep_counted(parsed, responses, assume_counted)
+    return _page_records(responses, "Dabadoc", "listing", DABADOC_CARD_SCHEMA, assume_counted)
 
 
 def dabadoc_profiles(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """Fields of counted Dabadoc profile pages."""
-    parsed = html_pages.extract_html(
-        _candidates(responses, "Dabadoc", ["profile"]), "dabadoc_profile", DABADOC_PROFILE_SCHEMA
-    )
-    return keep_counted(parsed, responses, assume_counted)
+    return _page_records(responses, "Dabadoc", "profile", DABADOC_PROFILE_SCHEMA, assume_counted)
 
 
 def empty_listing_pages(responses: DataFrame, platform: str, cards: DataFrame) -> DataFrame:
@@ -454,12 +484,13 @@ def _text_list(c: Column) -> Column:
 def directory_records(responses: DataFrame, assume_counted: bool = False) -> DataFrame:
     """Raw directory records of every platform extracted from counted
     responses, with profile and detail pages attached."""
-    med_p = med_profiles(responses, assume_counted).select(
+    read = responses if assume_counted else read_bodies(responses)
+    med_p = med_profiles(read, True).select(
         "run_ts", F.col("url").alias("profile_url"), F.col("phones").alias("_phones"),
         F.col("whatsapp").alias("_whatsapp"), F.col("languages").alias("_languages"),
     )
     med = left_join_matchable(
-        med_cards(responses, assume_counted), med_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
+        med_cards(read, True), med_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
     )
     med_raw = _raw(
         med, "Med", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
@@ -468,13 +499,13 @@ def directory_records(responses: DataFrame, assume_counted: bool = False) -> Dat
         languages=_text_list(F.col("_languages")),
         care_acts=_text_list(F.col("care_acts")), profile_url=F.col("profile_url"),
     )
-    dab_p = dabadoc_profiles(responses, assume_counted).select(
+    dab_p = dabadoc_profiles(read, True).select(
         "run_ts", F.col("url").alias("profile_url"), F.col("phone").alias("_phone"),
         F.col("address").alias("_address"), F.col("languages").alias("_languages"),
         F.col("care_acts").alias("_acts"), F.col("diplomas").alias("_diplomas"),
     )
     dab = left_join_matchable(
-        dabadoc_cards(responses, assume_counted), dab_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
+        dabadoc_cards(read, True), dab_p, ["run_ts", "profile_url"], F.col("profile_url") != ""
     )
     dab = dab.withColumn("_cap", split_caption(F.col("caption")))
     dab_raw = _raw(
@@ -483,7 +514,7 @@ def directory_records(responses: DataFrame, assume_counted: bool = False) -> Dat
         address=F.col("_address"), phone_text=F.col("_phone"), languages=_text_list(F.col("_languages")),
         care_acts=F.col("_acts"), diplomas=F.col("_diplomas"), profile_url=F.col("profile_url"),
     )
-    nab = flatten_nabady(responses, assume_counted)
+    nab = flatten_nabady(read, True)
     nab_raw = _raw(
         nab, "Nabady", practitioner_id=F.col("practitioner_id"), status_text=F.col("status"),
         civility=F.col("civility"), first_name=F.col("first_name"), last_name=F.col("last_name"),
@@ -492,8 +523,8 @@ def directory_records(responses: DataFrame, assume_counted: bool = False) -> Dat
         landline_text=F.col("landline"), email=F.col("email"), languages=F.col("languages"),
         last_login_text=F.date_format("last_login", "yyyy-MM-dd HH:mm:ss"),
     )
-    doc = flatten_docdialy(responses, assume_counted)
-    details = docdialy_details(responses, assume_counted).withColumnRenamed("entity_id", "practitioner_id")
+    doc = flatten_docdialy(read, True)
+    details = docdialy_details(read, True).withColumnRenamed("entity_id", "practitioner_id")
     doc = left_join_matchable(
         doc, details.withColumnRenamed("languages", "_languages"), ["run_ts", "practitioner_id"],
         F.col("practitioner_id") != "",

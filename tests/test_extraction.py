@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from docsnap.schemas import RESPONSES
 from docsnap.sources import pages as html_pages
 from docsnap.sources import responses as rs
@@ -181,14 +182,37 @@ def test_dedup_first_seen_ignores_arrival_order(spark):
         assert got == {"x": (2, 1, 2), "y": (6, 3, 1), "": (7, 1, 1)}
 
 
+def test_profiles_are_attached_to_cards(spark):
+    got = {(r.response_id, r.pos): (r.platform, r.has_profile, r.phone, r.whatsapp)
+           for r in rs.enrich_with_profiles(_responses(spark)).collect()}
+    assert got[1, 1] == ("Med", True, "06 00 00 00 01 / 0500000002", "0600000001")
+    assert got[7, 1] == ("Dabadoc", True, "0600000001", "")
+    assert {k: v for k, v in got.items() if k not in [(1, 1), (7, 1)]} == {
+        (1, 2): ("Med", False, "", ""), (1, 3): ("Med", False, "", ""),
+        (7, 2): ("Dabadoc", False, "", ""), (7, 3): ("Dabadoc", False, "", ""), (7, 4): ("Dabadoc", False, "", "")}
+
+
+def test_bodies_read_once_give_the_same_records(spark):
+    """Also where the copy that counts holds no record and a later one does."""
+    late = [_resp(20, "Med", "listing", "https://med.example/p2", MED_LISTING, page_no=2, fetched=LATER),
+            _resp(21, "Nabady", "listing", "https://nabady.example/p2", NABADY, page_no=2, fetched=LATER)]
+    responses = _responses(spark).unionByName(spark.createDataFrame(late, RESPONSES))
+    read = rs.read_bodies(responses)
+    assert "body" not in read.columns
+    for extract in (rs.med_cards, rs.med_profiles, rs.dabadoc_cards, rs.dabadoc_profiles,
+                    rs.flatten_nabady, rs.flatten_docdialy, rs.docdialy_details):
+        once = rows_of(extract(read, assume_counted=True))
+        assert once and once == rows_of(extract(responses)), extract.__name__
+
+
 def test_generic_pages_never_fail(spark, small_dir):
     """Raw web pages with unclosed tags and markup in scripts parse without
     errors with every page parser."""
     pages = spark.read.parquet(os.path.join(small_dir, "pages.parquet")).select("html").collect()
     for row in pages:
         html = row.html or ""
-        for name, (func, _) in html_pages.PAGE_PARSERS.items():
-            func(html)
+        for parse in html_pages.PAGE_PARSERS.values():
+            parse(html)
 
 
 def test_tree_follows_html5_on_broken_markup():

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from docsnap.operators import changes
+from docsnap.operators import changes, report
 from docsnap.schemas import LISTING
 from docsnap.sources.sinks import replace_change_values
 from docsnap.sources.tables import listing_history
@@ -164,3 +165,18 @@ def test_a_rerun_replaces_partitions_and_empties_those_without_changes(spark, tm
     assert first == rows_of(replace_change_values(values, compared, root).select(values.columns)) == rows_of(values)
     fewer = values.where(F.col("snapshot_ts") == F.lit(T3).cast("timestamp_ntz"))
     assert rows_of(replace_change_values(fewer, compared, root).select(values.columns)) == rows_of(fewer)
+
+
+@pytest.mark.parametrize("job", [
+    changes.changes_all_before,
+])
+def test_history_is_not_shuffled_by_platform(spark, job):
+    """A history has few platforms, so such a shuffle fills few tasks."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(scenario_history(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)

@@ -171,6 +171,7 @@ def test_a_rerun_replaces_partitions_and_empties_those_without_changes(spark, tm
     changes.changes_all_before,
     changes.change_totals,
     changes.changes_per_platform,
+    report.kpi_long,
 ])
 def test_history_is_not_shuffled_by_platform(spark, job):
     """A history has few platforms, so such a shuffle fills few tasks."""

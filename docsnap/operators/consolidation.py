@@ -20,16 +20,12 @@ from docsnap.schemas import DIMENSIONS, LISTING_COLUMNS
 STATUS_LABELS = {"actif": "Actif", "passif": "Passif", "fictif": "Fictif", "fictive": "Fictif"}
 
 
-def repaired_label(dimension: str) -> Column:
-    """The label of a dimension column: the placeholder for a missing one, the
-    common spelling of a status, else as it is."""
-    label = F.col(f"{dimension}.label")
-    if dimension == "status":
-        folded, spelled = fold_label(label), label
-        for key, name in STATUS_LABELS.items():
-            spelled = F.when(folded == key, F.lit(name)).otherwise(spelled)
-    else:
-        spelled = label
+def repaired_label(dimension: Column, label: Column) -> Column:
+    """The label of a dimension: the placeholder for a missing one, the common
+    spelling of a status, else as it is."""
+    folded, spelled = fold_label(label), label
+    for key, name in STATUS_LABELS.items():
+        spelled = F.when((dimension == "status") & (folded == key), F.lit(name)).otherwise(spelled)
     return F.when(is_blank(label), F.lit(dimensions.PLACEHOLDER)).otherwise(spelled)
 
 
@@ -37,8 +33,14 @@ def consolidated(history: DataFrame) -> DataFrame:
     """The repaired rows of ``history`` with merged_rows, the number of stored
     rows that each stands for.  Of rows that fall together the greatest stays
     (columns in table order, nulls lowest)."""
-    labelled = history.withColumns({name: repaired_label(name) for name in DIMENSIONS})
-    repaired = dimensions.with_ids(labelled, dimensions.registry(history))
-    merged = repaired.groupBy("snapshot_ts", F.col("platform.id").alias("_platform"), "practitioner_id").agg(
-        F.max(F.struct(*LISTING_COLUMNS)).alias("row"), F.count(F.lit(1)).alias("merged_rows"))
-    return merged.select("row.*", "merged_rows")
+    labelled = history.withColumns({name: F.col(f"{name}.label") for name in DIMENSIONS})
+    stored = dimensions.labels_of(labelled).withColumnRenamed("label", "stored")
+    labels = stored.withColumn("label", repaired_label(F.col("dimension"), F.col("stored")))
+    repaired = dimensions.with_values(labelled, dimensions.assign_ids(labels, dimensions.registry(history)))
+    # Nearly every row has a key of its own.  Dealt out by it first, rows are
+    # sorted in parts of bounded size, not in whole files that hardly shrink.
+    key = ["snapshot_ts", "_platform", "practitioner_id"]
+    dealt = repaired.withColumn("_platform", F.col("platform.id")).repartition(*key)
+    merged = dealt.groupBy(*key).agg(F.max(F.struct(*LISTING_COLUMNS)).alias("row"), F.count(F.lit(1)).alias("merged_rows"))
+    return merged.select("snapshot_ts", *[f"row.{c}" for c in LISTING_COLUMNS if c != "snapshot_ts"], "merged_rows").select(
+        *LISTING_COLUMNS, "merged_rows")

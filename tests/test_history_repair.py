@@ -109,3 +109,16 @@ def test_a_long_chain_of_listings_is_one_person(spark):
     assert Counter(r.listings for r in found) == {1000: 1, 1: 1}
     person = max(found, key=lambda r: r.listings)
     assert (person.person, person.cities, person.phones.count("|")) == ("plt_1|0", "Ville 0|Ville 1|Ville 2", 1000)
+
+
+def test_repair_deals_rows_out_by_listing_before_sorting_them(spark, small_dir):
+    """A dimension has few values, so a shuffle by label would fill few tasks;
+    and whole files would be sorted by an aggregation before the shuffle."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        plan = consolidated(listing_history(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == len(DIMENSIONS) and "SortMergeJoin" not in plan
+    assert plan.rindex("SortAggregate") < plan.index("Exchange hashpartitioning(snapshot_ts")

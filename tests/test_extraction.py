@@ -8,9 +8,11 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from docsnap.plans import extraction_reports
 from docsnap.schemas import RESPONSES
 from docsnap.sources import pages as html_pages
 from docsnap.sources import responses as rs
@@ -235,3 +237,12 @@ def test_broken_links_and_declarations_lose_no_card():
     row = '<div class="search_doc_row"><a href="{}">x</a></div>'
     cards = dabadoc_cards(row.format("/a") + "<![foo[x]]>" + row.format("//[x/") + row.format("/b"))
     assert [c["profile_url"] for c in cards] == ["https://www.dabadoc.example/a", "//[x/", "https://www.dabadoc.example/b"]
+
+
+@pytest.mark.parametrize("job", [
+    extraction_reports.dabadoc_cards,
+])
+def test_pages_reach_python_in_small_batches(spark, small_dir, job):
+    """An Arrow batch holds ten thousand pages, whatever their length."""
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan

@@ -242,6 +242,7 @@ def test_broken_links_and_declarations_lose_no_card():
 @pytest.mark.parametrize("job", [
     extraction_reports.dabadoc_cards,
     extraction_reports.dabadoc_captions,
+    extraction_reports.cards_with_profiles,
 ])
 def test_pages_reach_python_in_small_batches(spark, small_dir, job):
     """An Arrow batch holds ten thousand pages, whatever their length."""
